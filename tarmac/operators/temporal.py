@@ -23,7 +23,7 @@ from tarmac.functions.timeparse import OPEN_END, ntz_lit
 
 
 def _month(ts: Column) -> Column:
-    return F.date_trunc("MONTH", ts).cast("timestamp_ntz")
+    return F.trunc(F.to_date(ts), "month")
 
 
 def next_start(df: DataFrame, key: str, start: str, out: str) -> DataFrame:
@@ -111,10 +111,10 @@ def interval_join(
 def consecutive_gaps(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Distinct ``(key, ts)`` rows with ``gap_minutes`` to the next ``ts`` of the key (null for the last)."""
     distinct = df.select(key, ts).distinct()
-    following = next_start(distinct, key, ts, "_next")
+    following = next_start(distinct, key, ts, "_following_ts")
     return following.withColumn(
-        "gap_minutes", whole_minutes_between(F.col(ts), F.col("_next"))
-    ).drop("_next")
+        "gap_minutes", whole_minutes_between(F.col(ts), F.col("_following_ts"))
+    ).drop("_following_ts")
 
 
 def whole_minutes_between(earlier: Column, later: Column) -> Column:
