@@ -37,7 +37,7 @@ def unquote(raw: Column, quoted_empty_is_null: bool) -> Column:
     """Field text: quotes removed and doubled quotes undone; empty unquoted text is null."""
     is_quoted = raw.startswith('"')
     body = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
-    quoted_value = F.when(body == "", F.lit(None).cast("string")) if quoted_empty_is_null else body
+    quoted_value = F.when(body == "", F.lit(None).cast("string")).otherwise(body) if quoted_empty_is_null else body
     return F.when(is_quoted, quoted_value).when(raw == "", F.lit(None).cast("string")).otherwise(raw)
 
 
@@ -55,45 +55,53 @@ def parse_lines(
     required: tuple[str, ...],
     sep: str,
     quoted_empty_is_null: bool,
-    extra_checks: tuple[tuple[str, Column], ...] = (),
 ) -> DataFrame:
     """Parse ``lines`` (``file_name``, ``line_no``, ``line``) into typed columns.
 
     Returns every input row with the typed fields and ``reason`` (null when the
-    line is good). The first failed rule names the reason: wrong field count,
-    bad number or date, text too long, then missing required value.
+    line is good). The first failed rule names the reason: broken quoting,
+    wrong field count, bad date, bad number, text too long, then missing
+    required value.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    parsed = lines.withColumn("_fields", split_fields(text, sep))
+    split = lines.withColumn("_fields", split_fields(text, sep))
+    # Unquote each field once. ``inline`` of a one-element array is a plan
+    # boundary: later filters on the typed columns cannot be pushed into it,
+    # so the line is split once per row instead of once per use.
+    unquoted = F.struct(
+        F.col("_fields").alias("_fields"),
+        *[unquote(F.col("_fields")[i], quoted_empty_is_null).alias(f"_raw{i}") for i in range(len(fields))],
+    )
+    raws = split.select(*lines.columns, F.inline(F.array(unquoted)))
     typed = []
-    bad_value = []
+    bad_number = []
+    bad_date = []
     too_long = []
     for i, (name, spark_type, max_len) in enumerate(fields):
-        raw = unquote(F.col("_fields")[i], quoted_empty_is_null)
+        raw = F.col(f"_raw{i}")
         if spark_type == "string":
             value = raw
             if max_len is not None:
                 too_long.append(F.coalesce(F.length(raw) > max_len, F.lit(False)))
         elif spark_type == "timestamp_ntz":
             value = _dotted_datetime(raw)
-            bad_value.append(raw.isNotNull() & value.isNull())
+            bad_date.append(raw.isNotNull() & F.col(name).isNull())
         else:
             value = raw.try_cast(spark_type)
-            bad_value.append(raw.isNotNull() & value.isNull())
+            bad_number.append(raw.isNotNull() & F.col(name).isNull())
         typed.append(value.alias(name))
-    parsed = parsed.select("*", *typed)
+    parsed = raws.select("*", *typed)
     n = len(fields)
     missing = [F.col(name).isNull() for name in required]
     reason = (
         F.when(F.col("_fields").isNull(), F.lit("malformed_quotes"))
         .when(F.size("_fields") != n, F.lit("wrong_field_count"))
-        .when(_any(bad_value), F.lit("bad_value"))
+        .when(_any(bad_date), F.lit("bad_date"))
+        .when(_any(bad_number), F.lit("bad_number"))
         .when(_any(too_long), F.lit("text_too_long"))
         .when(_any(missing), F.lit("missing_required"))
     )
-    for label, broken in extra_checks:
-        reason = reason.when(broken, F.lit(label))
-    return parsed.withColumn("reason", reason).drop("_fields")
+    return parsed.withColumn("reason", reason).drop("_fields", *[f"_raw{i}" for i in range(n)])
 
 
 def _any(conditions: list[Column]) -> Column:
