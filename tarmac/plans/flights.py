@@ -76,8 +76,10 @@ def airport_code_map(airports: DataFrame) -> DataFrame:
     return bounded_broadcast(current_key_by_code(airports, "iata_code", "airport_dk"))
 
 
-def build_flights_frame(staged: DataFrame, airports: DataFrame, run_ts: Column | None = None) -> DataFrame:
-    """Detail flights from staged flights; one row per detail key.
+def build_flights_frame(
+    staged: DataFrame, airports: DataFrame, run_ts: Column | None = None, batch_cols: tuple[str, ...] = ()
+) -> DataFrame:
+    """Detail flights from staged flights; one row per detail key (per batch with ``batch_cols``).
 
     When several staging keys spell the same departure, the newest staged row
     wins (``source_loaded_ts``), then the greatest date text, then the
@@ -88,7 +90,7 @@ def build_flights_frame(staged: DataFrame, airports: DataFrame, run_ts: Column |
     )
     winners = latest_per_key(
         kept.withColumnRenamed("origin", "origin_code").withColumnRenamed("dest", "dest_code"),
-        DETAIL_KEY,
+        [*batch_cols, *DETAIL_KEY],
         [F.col("source_loaded_ts").desc(), F.col("flight_date").desc(), F.col("crs_dep_time").desc()],
     )
     codes = airport_code_map(airports)

@@ -79,10 +79,13 @@ def weather_rules_with_stations(landing: DataFrame, airports: DataFrame) -> tupl
     return flagged, rules
 
 
-def stage_flights_frame(landing: DataFrame, run_ts: Column) -> DataFrame:
-    """Latest valid row per flight staging key, with ``source_loaded_ts`` and ``loaded_ts = run_ts``."""
+def stage_flights_frame(landing: DataFrame, run_ts: Column, batch_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Latest valid row per flight staging key, with ``source_loaded_ts`` and ``loaded_ts = run_ts``.
+
+    ``batch_cols`` stage each batch (for example each load) on its own.
+    """
     valid = landing.where(passes_all(flight_rules()))
-    latest = latest_per_key(valid, FLIGHT_KEY, newest_first())
+    latest = latest_per_key(valid, [*batch_cols, *FLIGHT_KEY], newest_first())
     return latest.select(
         *FLIGHT_LANDING_COLUMNS,
         F.col("loaded_ts").alias("source_loaded_ts"),
