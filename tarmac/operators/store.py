@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.timeparse import ntz_lit
+from tarmac.operators.dedup import latest_per_key
 
 MARKERS = "load_markers"
 
@@ -96,11 +97,14 @@ class TableStore:
         keys: Sequence[str],
         partition_by: str | None = None,
         null_safe: bool = False,
+        newest_by: Sequence[str] | None = None,
     ) -> None:
         """Insert new keys and overwrite every column of matched keys; never deletes.
 
         With ``partition_by``, only the partitions holding batch rows are read
-        and rewritten.
+        and rewritten. With ``newest_by``, a stored row is replaced only by a
+        batch row that is newer under those columns, so batches may arrive in
+        any order and a replayed batch changes nothing.
         """
         if not self.exists(name):
             self.write(name, batch, partition_by)
@@ -111,7 +115,13 @@ class TableStore:
             if not touched:
                 return
             target = target.where(F.col(partition_by).isin(touched))
-        merged = replace_rows(target, batch.select(*target.columns), keys, null_safe).checkpoint(eager=True)
+        if newest_by:
+            merged = latest_per_key(
+                target.unionByName(batch.select(*target.columns)), keys, [F.col(c).desc() for c in newest_by]
+            )
+        else:
+            merged = replace_rows(target, batch.select(*target.columns), keys, null_safe)
+        merged = merged.checkpoint(eager=True)
         writer = merged.write.mode("overwrite")
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
