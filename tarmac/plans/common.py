@@ -11,9 +11,14 @@ from tarmac.functions.timeparse import ntz_lit
 from tarmac.sources.schemas import LOAD_ORDER
 
 
-def newest_first() -> list[Column]:
-    """Order that puts the latest delivered version of a row first."""
-    return [F.col(c).desc() for c in LOAD_ORDER]
+def newest_first(tie_break: tuple[str, ...] = ()) -> list[Column]:
+    """Order that puts the latest delivered version of a row first.
+
+    Load time, file and line decide. Rows that agree on all three yet differ
+    are ordered by ``tie_break`` (greatest first, nulls last) so the choice
+    never depends on task scheduling.
+    """
+    return [F.col(c).desc() for c in LOAD_ORDER] + [F.col(c).desc_nulls_last() for c in tie_break]
 
 
 def run_time(run_ts: dt.datetime | str | None, *landings: DataFrame) -> Column:

@@ -85,7 +85,7 @@ def stage_flights_frame(landing: DataFrame, run_ts: Column, batch_cols: tuple[st
     ``batch_cols`` stage each batch (for example each load) on its own.
     """
     valid = landing.where(passes_all(flight_rules()))
-    latest = latest_per_key(valid, [*batch_cols, *FLIGHT_KEY], newest_first())
+    latest = latest_per_key(valid, [*batch_cols, *FLIGHT_KEY], newest_first(FLIGHT_LANDING_COLUMNS))
     return latest.select(
         *FLIGHT_LANDING_COLUMNS,
         F.col("loaded_ts").alias("source_loaded_ts"),
@@ -96,7 +96,7 @@ def stage_flights_frame(landing: DataFrame, run_ts: Column, batch_cols: tuple[st
 def stage_weather_frame(landing: DataFrame, run_ts: Column) -> DataFrame:
     """Latest kept row per weather staging key, with ``source_loaded_ts`` and ``loaded_ts = run_ts``."""
     kept = landing.where(passes_all(weather_staging_rules()))
-    latest = latest_per_key(kept, WEATHER_KEY, newest_first())
+    latest = latest_per_key(kept, WEATHER_KEY, newest_first(WEATHER_LANDING_COLUMNS))
     return latest.select(
         *WEATHER_LANDING_COLUMNS,
         F.col("loaded_ts").alias("source_loaded_ts"),

@@ -5,6 +5,11 @@ over the same tables with DuckDB and compare. Table names are the input
 tables' names.
 """
 
+# Tie-break among versions with equal load time, file and line: the
+# remaining columns, greatest first, nulls last.
+FLIGHT_TIE_BREAK = "year DESC NULLS LAST, quarter DESC NULLS LAST, month DESC NULLS LAST, flight_date DESC NULLS LAST, reporting_airline DESC NULLS LAST, tail_number DESC NULLS LAST, flight_number DESC NULLS LAST, origin DESC NULLS LAST, dest DESC NULLS LAST, dep_delay_minutes DESC NULLS LAST, cancelled DESC NULLS LAST, cancellation_code DESC NULLS LAST, dep_time DESC NULLS LAST, air_time DESC NULLS LAST, crs_dep_time DESC NULLS LAST, distance DESC NULLS LAST, weather_delay DESC NULLS LAST"
+WEATHER_TIE_BREAK = "icao_code DESC NULLS LAST, local_datetime DESC NULLS LAST, t_air_temperature DESC NULLS LAST, p0_sea_lvl DESC NULLS LAST, p_station_lvl DESC NULLS LAST, u_humidity DESC NULLS LAST, dd_wind_direction DESC NULLS LAST, ff_wind_speed DESC NULLS LAST, ff10_max_gust_value DESC NULLS LAST, ww_present DESC NULLS LAST, ww_recent DESC NULLS LAST, c_total_clouds DESC NULLS LAST, vv_horizontal_visibility DESC NULLS LAST, td_temperature_dewpoint DESC NULLS LAST"
+
 # Landing rows that break no flight staging rule.
 VALID_FLIGHT_LANDING_SQL = """
 SELECT * FROM flight_landing
@@ -26,10 +31,10 @@ SELECT year, quarter, month, flight_date, reporting_airline, tail_number, flight
 FROM ({VALID_FLIGHT_LANDING_SQL}) v
 QUALIFY row_number() OVER (
   PARTITION BY flight_date, flight_number, origin, dest, crs_dep_time
-  ORDER BY loaded_ts DESC, source_file DESC, source_line DESC) = 1
+  ORDER BY loaded_ts DESC, source_file DESC, source_line DESC, {FLIGHT_TIE_BREAK}) = 1
 """
 
-STAGE_WEATHER_SQL = """
+STAGE_WEATHER_SQL = f"""
 SELECT icao_code, local_datetime, t_air_temperature, p0_sea_lvl, p_station_lvl, u_humidity,
        dd_wind_direction, ff_wind_speed, ff10_max_gust_value, ww_present, ww_recent, c_total_clouds,
        vv_horizontal_visibility, td_temperature_dewpoint, loaded_ts AS source_loaded_ts,
@@ -41,7 +46,7 @@ WHERE icao_code IS NOT NULL AND local_datetime IS NOT NULL AND t_air_temperature
   AND coalesce(length(c_total_clouds), 0) <= 200 AND coalesce(length(dd_wind_direction), 0) <= 100
 QUALIFY row_number() OVER (
   PARTITION BY icao_code, local_datetime
-  ORDER BY loaded_ts DESC, source_file DESC, source_line DESC) = 1
+  ORDER BY loaded_ts DESC, source_file DESC, source_line DESC, {WEATHER_TIE_BREAK}) = 1
 """
 
 FLIGHT_RULE_VIOLATIONS_SQL = """
@@ -105,5 +110,5 @@ FROM ({VALID_FLIGHT_LANDING_SQL}) v
 WHERE (SELECT m FROM marker) IS NULL OR loaded_ts >= (SELECT m FROM marker)
 QUALIFY row_number() OVER (
   PARTITION BY flight_date, flight_number, origin, dest, crs_dep_time
-  ORDER BY loaded_ts DESC, source_file DESC, source_line DESC) = 1
+  ORDER BY loaded_ts DESC, source_file DESC, source_line DESC, {FLIGHT_TIE_BREAK}) = 1
 """

@@ -1,0 +1,82 @@
+"""Every query with reference SQL returns what its SQL returns, on small and on deliberately odd tables."""
+
+import pytest
+
+from tarmac.plans import (
+    analytics,
+    analytics_sql,
+    flights,
+    flights_sql,
+    ingest,
+    ingest_sql,
+    lineage,
+    lineage_sql,
+    mart,
+    mart_sql,
+    staging,
+    staging_sql,
+    weather,
+    weather_sql,
+)
+from tests.oracle import compare
+
+PAIRS = [
+    (staging.stage_flights, staging_sql.STAGE_FLIGHTS_SQL),
+    (staging.stage_weather, staging_sql.STAGE_WEATHER_SQL),
+    (staging.flight_rule_violations, staging_sql.FLIGHT_RULE_VIOLATIONS_SQL),
+    (staging.weather_rule_violations, staging_sql.WEATHER_RULE_VIOLATIONS_SQL),
+    (staging.current_markers, staging_sql.CURRENT_MARKERS_SQL),
+    (staging.increment_bounds, staging_sql.INCREMENT_BOUNDS_SQL),
+    (staging.stage_flights_increment, staging_sql.STAGE_FLIGHTS_INCREMENT_SQL),
+    (flights.build_flights, flights_sql.BUILD_FLIGHTS_SQL),
+    (flights.derive_departure_times, flights_sql.DERIVE_DEPARTURE_TIMES_SQL),
+    (flights.resolve_airport_keys, flights_sql.RESOLVE_AIRPORT_KEYS_SQL),
+    (flights.flights_without_tail, flights_sql.FLIGHTS_WITHOUT_TAIL_SQL),
+    (flights.unknown_airport_codes, flights_sql.UNKNOWN_AIRPORT_CODES_SQL),
+    (flights.date_spelling_collisions, flights_sql.DATE_SPELLING_COLLISIONS_SQL),
+    (weather.build_airport_weather, weather_sql.BUILD_AIRPORT_WEATHER_SQL),
+    (weather.classify_weather, weather_sql.CLASSIFY_WEATHER_SQL),
+    (weather.weather_interval_checks, weather_sql.WEATHER_INTERVAL_CHECKS_SQL),
+    (weather.weather_snapshot_at, weather_sql.WEATHER_SNAPSHOT_AT_SQL),
+    (weather.station_report_gaps, weather_sql.STATION_REPORT_GAPS_SQL),
+    (weather.unknown_weather_stations, weather_sql.UNKNOWN_WEATHER_STATIONS_SQL),
+    (weather.airport_key_by_icao, weather_sql.AIRPORT_KEY_BY_ICAO_SQL),
+    (weather.daily_station_weather, weather_sql.DAILY_STATION_WEATHER_SQL),
+    (weather.airport_code_conflicts, weather_sql.AIRPORT_CODE_CONFLICTS_SQL),
+    (mart.build_fact_departure, mart_sql.BUILD_FACT_DEPARTURE_SQL),
+    (mart.departure_weather_asof, mart_sql.DEPARTURE_WEATHER_ASOF_SQL),
+    (mart.unmatched_departures, mart_sql.UNMATCHED_DEPARTURES_SQL),
+    (mart.fact_key_checks, mart_sql.FACT_KEY_CHECKS_SQL),
+    (mart.stale_weather_matches, mart_sql.STALE_WEATHER_MATCHES_SQL),
+    (analytics.delay_by_weather_type, analytics_sql.DELAY_BY_WEATHER_TYPE_SQL),
+    (analytics.cancellation_rate_by_weather_flag, analytics_sql.CANCELLATION_RATE_BY_WEATHER_FLAG_SQL),
+    (analytics.temperature_band_delays, analytics_sql.TEMPERATURE_BAND_DELAYS_SQL),
+    (analytics.wet_weather_delay_by_airport, analytics_sql.WET_WEATHER_DELAY_BY_AIRPORT_SQL),
+    (analytics.airport_daily_departures, analytics_sql.AIRPORT_DAILY_DEPARTURES_SQL),
+    (analytics.airline_monthly_on_time, analytics_sql.AIRLINE_MONTHLY_ON_TIME_SQL),
+    (analytics.weather_delay_share_by_airline, analytics_sql.WEATHER_DELAY_SHARE_BY_AIRLINE_SQL),
+    (analytics.top_delayed_routes, analytics_sql.TOP_DELAYED_ROUTES_SQL),
+    (lineage.flight_corrections, lineage_sql.FLIGHT_CORRECTIONS_SQL),
+    (lineage.repeated_deliveries, lineage_sql.REPEATED_DELIVERIES_SQL),
+    (lineage.late_flight_reports, lineage_sql.LATE_FLIGHT_REPORTS_SQL),
+    (lineage.registry_integrity, lineage_sql.REGISTRY_INTEGRITY_SQL),
+    (ingest.feed_line_rejects, ingest_sql.FEED_LINE_REJECTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
+def test_matches_sql_small(spark, small_dir, query, sql):
+    compare(query(spark, small_dir), sql, small_dir)
+
+
+@pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
+def test_matches_sql_odd(spark, odd_dir, query, sql):
+    compare(query(spark, odd_dir), sql, odd_dir)
+
+
+def test_ingest_matches_sql(spark, small_dir):
+    import datetime as dt
+
+    stamp = dt.datetime(2024, 5, 20, 6, 0, 0)
+    compare(ingest.ingest_flight_csv(spark, small_dir, stamp), ingest_sql.ingest_flight_csv_sql("2024-05-20 06:00:00"), small_dir)
+    compare(ingest.ingest_weather_csv(spark, small_dir, stamp), ingest_sql.ingest_weather_csv_sql("2024-05-20 06:00:00"), small_dir)
