@@ -2,9 +2,11 @@
 
 from tarmac.plans.staging_sql import STAGE_FLIGHTS_SQL
 
-# Staged flights with their departure times read from the delivered text.
-FLIGHT_TIMES_SQL = f"""
-WITH s AS ({STAGE_FLIGHTS_SQL}),
+
+def flight_times_sql(staged_sql: str) -> str:
+    """Staged flights (the rows of ``staged_sql``) with their departure times read from the delivered text."""
+    return f"""
+WITH s AS ({staged_sql}),
 p AS (
   SELECT s.*,
     CASE WHEN regexp_matches(split_part(flight_date, ' ', 1), '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
@@ -28,20 +30,26 @@ SELECT q.*,
 FROM q
 """
 
+
+FLIGHT_TIMES_SQL = flight_times_sql(STAGE_FLIGHTS_SQL)
+
 DERIVE_DEPARTURE_TIMES_SQL = f"""
 SELECT flight_date, flight_number, origin, dest, crs_dep_time, readable, flight_scheduled_date,
        flight_dep_scheduled_ts, flight_dep_actual_ts, flight_actual_date
 FROM ({FLIGHT_TIMES_SQL}) t
 """
 
-BUILD_FLIGHTS_SQL = f"""
-WITH t AS ({FLIGHT_TIMES_SQL}),
+
+def build_flights_sql(staged_sql: str, batch: str = "") -> str:
+    """Detail flights built from the rows of ``staged_sql``; ``batch`` (for example ``loaded_ts,``) builds per batch."""
+    return f"""
+WITH t AS ({flight_times_sql(staged_sql)}),
 codes AS (SELECT iata_code, max(airport_dk) AS airport_dk FROM airports GROUP BY iata_code),
 w AS (
   SELECT * FROM t
   WHERE readable AND tail_number IS NOT NULL AND length(tail_number) <= 10
   QUALIFY row_number() OVER (
-    PARTITION BY flight_dep_scheduled_ts, CAST(flight_number AS VARCHAR), origin, dest
+    PARTITION BY {batch} flight_dep_scheduled_ts, CAST(flight_number AS VARCHAR), origin, dest
     ORDER BY source_loaded_ts DESC, flight_date DESC, crs_dep_time DESC) = 1)
 SELECT year, quarter, month, flight_scheduled_date, flight_actual_date, flight_dep_scheduled_ts,
        flight_dep_actual_ts, reporting_airline AS report_airline, tail_number,
@@ -55,6 +63,9 @@ SELECT year, quarter, month, flight_scheduled_date, flight_actual_date, flight_d
 FROM w LEFT JOIN codes o ON o.iata_code = w.origin LEFT JOIN codes de ON de.iata_code = w.dest
 """
 
+
+BUILD_FLIGHTS_SQL = build_flights_sql(STAGE_FLIGHTS_SQL)
+
 RESOLVE_AIRPORT_KEYS_SQL = f"""
 WITH s AS ({STAGE_FLIGHTS_SQL}),
 uses AS (SELECT origin AS code, 1 AS dep, 0 AS arr FROM s UNION ALL SELECT dest, 0, 1 FROM s),

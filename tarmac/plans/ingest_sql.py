@@ -97,3 +97,11 @@ SELECT file_name, line_no, split_part(split_part(file_name, 'weather_', 2), '_',
        TIMESTAMP '{run_ts}' AS loaded_ts
 FROM ({PARSED_WEATHER_LINES_SQL}) p WHERE reason IS NULL
 """
+
+INGEST_COUNTS_SQL = f"""
+SELECT feed, file_name, count(*) FILTER (WHERE reason IS NULL) AS good_lines,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines
+FROM (SELECT feed, file_name, reason FROM ({PARSED_FLIGHT_LINES_SQL}) a
+      UNION ALL SELECT feed, file_name, reason FROM ({PARSED_WEATHER_LINES_SQL}) b) p
+GROUP BY feed, file_name
+"""

@@ -58,3 +58,24 @@ SELECT 'weather', count(*), count(*) - count(DISTINCT dwh_id),
        max(dwh_id)
 FROM weather_key_registry
 """
+
+LANDING_BATCH_PROFILE_SQL = """
+WITH f AS (
+  SELECT *, CASE WHEN regexp_matches(split_part(flight_date, ' ', 1), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+                 THEN CAST(CAST(try_strptime(split_part(flight_date, ' ', 1), '%m/%d/%Y') AS DATE) AS TIMESTAMP) END AS ev
+  FROM flight_landing)
+SELECT 'flights' AS feed, loaded_ts, count(*) AS rows,
+       count(DISTINCT (flight_date, flight_number, origin, dest, crs_dep_time)) AS distinct_keys,
+       count(*) - count(DISTINCT (year, quarter, month, flight_date, reporting_airline, tail_number, flight_number,
+         origin, dest, dep_delay_minutes, cancelled, cancellation_code, dep_time, air_time, crs_dep_time, distance,
+         weather_delay, loaded_ts, source_file, source_line)) AS repeated_rows,
+       min(ev) AS min_event, max(ev) AS max_event
+FROM f GROUP BY loaded_ts
+UNION ALL
+SELECT 'weather', loaded_ts, count(*), count(DISTINCT (icao_code, local_datetime)),
+       count(*) - count(DISTINCT (icao_code, local_datetime, t_air_temperature, p0_sea_lvl, p_station_lvl, u_humidity,
+         dd_wind_direction, ff_wind_speed, ff10_max_gust_value, ww_present, ww_recent, c_total_clouds,
+         vv_horizontal_visibility, td_temperature_dewpoint, loaded_ts, source_file, source_line)),
+       min(local_datetime), max(local_datetime)
+FROM weather_landing GROUP BY loaded_ts
+"""

@@ -119,8 +119,10 @@ def restart_stage_flights(
     """Flight staging stopped between its table write and marker write, then run again.
 
     Returns the staging rows the increment wrote; they equal one uninterrupted run.
+    The run is stamped with the newest flight load unless ``run_ts`` is given.
     """
-    ctx = context(spark, base_dir, fresh_store(spark, warehouse_root), run_ts)
+    stamp = run_ts or read_table(spark, base_dir, "flight_landing").agg(F.max("loaded_ts")).first()[0]
+    ctx = context(spark, base_dir, fresh_store(spark, warehouse_root), stamp)
     marker = marker_in(spark, base_dir, "stage_flights")
     ctx.store.seed_markers(read_table(spark, base_dir, "load_markers"))
     if marker is not None:

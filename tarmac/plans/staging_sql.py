@@ -112,3 +112,43 @@ QUALIFY row_number() OVER (
   PARTITION BY flight_date, flight_number, origin, dest, crs_dep_time
   ORDER BY loaded_ts DESC, source_file DESC, source_line DESC, {FLIGHT_TIE_BREAK}) = 1
 """
+
+FLIGHT_LANDING_REJECTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flight_landing),
+r AS (
+  SELECT *, 'quarter_domain' AS rule, CAST(quarter AS VARCHAR) AS bad_value FROM d WHERE quarter NOT IN (1, 2, 3, 4)
+  UNION ALL SELECT *, 'month_range', CAST(month AS VARCHAR) FROM d WHERE month NOT BETWEEN 1 AND 12
+  UNION ALL SELECT *, 'cancellation_code_domain', cancellation_code FROM d
+    WHERE cancellation_code NOT IN ('A', 'B', 'C', 'D')
+  UNION ALL SELECT *, 'tail_length', tail_number FROM d WHERE length(tail_number) > 15
+  UNION ALL SELECT *, 'origin_length', origin FROM d WHERE length(origin) > 3
+  UNION ALL SELECT *, 'dest_length', dest FROM d WHERE length(dest) > 3
+  UNION ALL SELECT *, 'crs_dep_time_length', crs_dep_time FROM d WHERE length(crs_dep_time) > 10
+  UNION ALL SELECT *, 'not_null', NULL FROM d
+    WHERE year IS NULL OR quarter IS NULL OR month IS NULL OR flight_date IS NULL OR reporting_airline IS NULL
+       OR flight_number IS NULL OR origin IS NULL OR dest IS NULL OR cancelled IS NULL OR crs_dep_time IS NULL
+       OR distance IS NULL OR loaded_ts IS NULL)
+SELECT source_file, source_line, loaded_ts, flight_date, flight_number, origin, dest, crs_dep_time, rule, bad_value
+FROM r
+"""
+
+STAGE_WEATHER_INCREMENT_SQL = f"""
+WITH marker AS (SELECT max(loaded_ts) AS m FROM load_markers WHERE job = 'stage_weather'),
+seen AS (
+  SELECT icao_code, max(local_datetime) AS seen_until FROM weather_landing
+  WHERE loaded_ts < (SELECT m FROM marker) GROUP BY icao_code),
+inc AS (
+  SELECT * FROM weather_landing
+  WHERE icao_code IS NOT NULL AND local_datetime IS NOT NULL AND t_air_temperature IS NOT NULL
+    AND loaded_ts IS NOT NULL AND length(icao_code) <= 10
+    AND coalesce(length(ww_present), 0) <= 100 AND coalesce(length(ww_recent), 0) <= 50
+    AND coalesce(length(c_total_clouds), 0) <= 200 AND coalesce(length(dd_wind_direction), 0) <= 100
+    AND ((SELECT m FROM marker) IS NULL OR loaded_ts >= (SELECT m FROM marker))
+  QUALIFY row_number() OVER (
+    PARTITION BY icao_code, local_datetime
+    ORDER BY loaded_ts DESC, source_file DESC, source_line DESC, {WEATHER_TIE_BREAK}) = 1)
+SELECT inc.icao_code, local_datetime, t_air_temperature, ff_wind_speed, ff10_max_gust_value, ww_present, ww_recent,
+       loaded_ts AS source_loaded_ts, coalesce(local_datetime < seen.seen_until, false) AS late,
+       (SELECT max(loaded_ts) FROM weather_landing) AS loaded_ts
+FROM inc LEFT JOIN seen ON seen.icao_code = inc.icao_code
+"""

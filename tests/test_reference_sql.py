@@ -5,6 +5,9 @@ import pytest
 from tarmac.plans import (
     analytics,
     analytics_sql,
+    incremental,
+    incremental_sql,
+    refresh,
     flights,
     flights_sql,
     ingest,
@@ -61,6 +64,21 @@ PAIRS = [
     (lineage.late_flight_reports, lineage_sql.LATE_FLIGHT_REPORTS_SQL),
     (lineage.registry_integrity, lineage_sql.REGISTRY_INTEGRITY_SQL),
     (ingest.feed_line_rejects, ingest_sql.FEED_LINE_REJECTS_SQL),
+    (ingest.ingest_counts, ingest_sql.INGEST_COUNTS_SQL),
+    (staging.flight_landing_rejects, staging_sql.FLIGHT_LANDING_REJECTS_SQL),
+    (staging.stage_weather_increment, staging_sql.STAGE_WEATHER_INCREMENT_SQL),
+    (lineage.landing_batch_profile, lineage_sql.LANDING_BATCH_PROFILE_SQL),
+    (weather.repair_weather_intervals, incremental_sql.REPAIR_WEATHER_INTERVALS_SQL),
+    (incremental.affected_departures, incremental_sql.AFFECTED_DEPARTURES_SQL),
+    (incremental.refresh_fact_departure, incremental_sql.REFRESH_FACT_DEPARTURE_SQL),
+    (refresh.replay_build_flights, incremental_sql.REPLAY_BUILD_FLIGHTS_SQL),
+]
+
+# Queries that write a working warehouse; compared on the small tables only.
+WRITE_PATH = [
+    (refresh.refresh_all_layers, incremental_sql.REFRESH_ALL_LAYERS_SQL),
+    (refresh.restart_stage_flights, incremental_sql.RESTART_STAGE_FLIGHTS_SQL),
+    (refresh.restart_fact_departure, incremental_sql.RESTART_FACT_DEPARTURE_SQL),
 ]
 
 
@@ -74,6 +92,11 @@ def test_matches_sql_odd(spark, odd_dir, query, sql):
     compare(query(spark, odd_dir), sql, odd_dir)
 
 
+@pytest.mark.parametrize("query,sql", WRITE_PATH, ids=[q.__name__ for q, _ in WRITE_PATH])
+def test_write_path_matches_sql(spark, small_dir, query, sql):
+    compare(query(spark, small_dir), sql, small_dir)
+
+
 def test_ingest_matches_sql(spark, small_dir):
     import datetime as dt
 
