@@ -52,14 +52,14 @@ def assign_surrogate_keys(
     keys: Sequence[str],
     start_after: int,
     id_col: str = "dwh_id",
-    buckets: int = 256,
+    buckets: int = 1024,
 ) -> DataFrame:
     """Number distinct ``fresh`` keys ``start_after + 1, start_after + 2, ...`` reproducibly.
 
     A global ``row_number`` would run in one task. Instead keys are hashed into
     ``buckets``, numbered within each bucket in key order, and shifted by the
     row count of all lower buckets (a table of at most ``buckets`` rows). The
-    same key set always gets the same ids.
+    same key set always gets the same ids, whatever the cluster settings.
     """
     bucketed = fresh.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     numbered = bucketed.withColumn(

@@ -35,8 +35,13 @@ def run_time(run_ts: dt.datetime | str | None, *landings: DataFrame) -> Column:
 
 
 def marker_of(markers: DataFrame, job: str) -> Column:
-    """Current high-water mark of ``job`` (its largest ``loaded_ts``) as a scalar column; null if none."""
-    return markers.where(F.col("job") == job).agg(F.max("loaded_ts")).scalar()
+    """Current high-water mark of ``job`` (its largest ``loaded_ts``) as a literal; null if none.
+
+    A literal (rather than a subquery) lets ``loaded_ts >= marker`` reach the
+    Parquet scan as a pushed filter and prune load partitions.
+    """
+    value = markers.where(F.col("job") == job).agg(F.max("loaded_ts")).first()[0]
+    return ntz_lit(value) if value is not None else F.lit(None).cast("timestamp_ntz")
 
 
 def since(df: DataFrame, marker: Column) -> DataFrame:

@@ -85,10 +85,17 @@ def finish(ctx: RunContext, job: str, ts1, ts2) -> JobResult:
     return JobResult(job, ts1, ts2, ctx.store.advance_marker(job, ts2))
 
 
+def _touched(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
+    """Stored rows of ``name`` in the event months ``batch`` touches (the partitions an upsert rewrites)."""
+    months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+    return store.read(name).where(F.col(PARTITION).isin(months))
+
+
 def _keep_changed(store: TableStore, name: str, batch: DataFrame, compare: list[str]) -> DataFrame:
+    """Batch rows that are new or differ in ``compare`` from the stored row; reads only touched months."""
     if not store.exists(name):
         return batch
-    return changed_rows(batch, store.read(name), compare)
+    return changed_rows(batch, _touched(store, name, batch), compare)
 
 
 # ---- staging --------------------------------------------------------------------
@@ -225,8 +232,13 @@ def run_build_fact_departure(ctx: RunContext) -> JobResult:
     ts1, ts2 = bounds.agg(F.min("loaded_ts"), F.max("loaded_ts")).first()
     if ts2 is None:
         return JobResult("build_fact_departure", None, None, False)
+    # Flights under a changed interval depart at or after its start, so only
+    # the event months from the earliest changed start on are read.
+    earliest = changed_intervals.agg(F.min("date_start")).first()[0]
+    first_month = earliest.strftime("%Y-%m") if earliest is not None else "9999-12"
     hit = interval_join(
-        flights.where(F.col("airport_origin_dk").isNotNull()),
+        flights.where((F.col(PARTITION) >= F.lit(first_month)) & (F.col(PARTITION) != F.lit("none")))
+        .where(F.col("airport_origin_dk").isNotNull()),
         changed_intervals.select(
             F.col("airport_dk").alias("_c_airport"), F.col("date_start").alias("_c_start"), F.col("date_end").alias("_c_end")
         ),
