@@ -43,10 +43,13 @@ def with_departure_times(staged: DataFrame) -> DataFrame:
     """Add ``readable`` and the scheduled and actual departure dates and times.
 
     Unreadable dates or clock texts give ``readable`` false and null times.
+    Uses ``_day`` and ``_clock`` when the staged rows carry them.
     """
-    day = flight_day(F.col("flight_date"))
-    clock = hhmm_minutes(F.col("crs_dep_time"))
-    out = staged.withColumn("_day", day).withColumn("_clock", clock)
+    out = staged
+    if "_day" not in staged.columns:
+        out = out.withColumn("_day", flight_day(F.col("flight_date")))
+    if "_clock" not in staged.columns:
+        out = out.withColumn("_clock", hhmm_minutes(F.col("crs_dep_time")))
     readable = F.col("_day").isNotNull() & F.col("_clock").isNotNull()
     sched = F.when(readable, scheduled_ts(F.col("_day"), F.col("_clock")))
     actual = add_minutes(F.col("flight_dep_scheduled_ts"), round_half_away(F.col("dep_delay_minutes")))
@@ -116,7 +119,7 @@ def build_flights_frame(
 def detail_flights(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Detail flights computed from the landing and the airport dimension."""
     return build_flights_frame(
-        staged_flights(spark, base_dir, run_ts), read_table(spark, base_dir, "airports")
+        staged_flights(spark, base_dir, run_ts, carry_times=True), read_table(spark, base_dir, "airports")
     )
 
 
@@ -142,7 +145,7 @@ def build_flights(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None
 
 def derive_departure_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scheduled and actual departure times of every staged flight, flagging unreadable ones."""
-    return with_departure_times(staged_flights(spark, base_dir)).select(
+    return with_departure_times(staged_flights(spark, base_dir, carry_times=True)).select(
         *FLIGHT_KEY, "readable", "flight_scheduled_date", "flight_dep_scheduled_ts",
         "flight_dep_actual_ts", "flight_actual_date",
     )
@@ -208,7 +211,7 @@ def unknown_airport_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def date_spelling_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detail keys fed by several staging keys, with the staging key that wins."""
-    kept = detail_candidates(staged_flights(spark, base_dir))
+    kept = detail_candidates(staged_flights(spark, base_dir, carry_times=True))
     group = ["flight_dep_scheduled_ts", "flight_number", "origin", "dest"]
     best = F.max_by(
         F.struct("flight_date", "crs_dep_time"),

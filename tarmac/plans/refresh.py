@@ -200,7 +200,7 @@ def replay_build_flights(spark: SparkSession, base_dir: str) -> DataFrame:
     landing = read_table(spark, base_dir, "flight_landing")
     airports = read_table(spark, base_dir, "airports")
     per_load = ("loaded_ts",)
-    staged = stage_flights_frame(landing, F.col("loaded_ts"), batch_cols=per_load)
+    staged = stage_flights_frame(landing, F.col("loaded_ts"), batch_cols=per_load, carry_times=True)
     built = build_flights_frame(staged, airports, F.col("loaded_ts"), batch_cols=per_load)
     return latest_per_key(built, list(DETAIL_KEY), [F.col("loaded_ts").desc()]).select(
         "flight_dep_scheduled_ts", "flight_number_reporting_airline", "origin_code", "dest_code", "tail_number",

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.timeparse import flight_day, hhmm_minutes
 from tarmac.operators.contracts import (
     Rule,
     broken_rules,
@@ -79,17 +80,28 @@ def weather_rules_with_stations(landing: DataFrame, airports: DataFrame) -> tupl
     return flagged, rules
 
 
-def stage_flights_frame(landing: DataFrame, run_ts: Column, batch_cols: tuple[str, ...] = ()) -> DataFrame:
+def stage_flights_frame(
+    landing: DataFrame, run_ts: Column, batch_cols: tuple[str, ...] = (), carry_times: bool = False
+) -> DataFrame:
     """Latest valid row per flight staging key, with ``source_loaded_ts`` and ``loaded_ts = run_ts``.
 
     ``batch_cols`` stage each batch (for example each load) on its own.
+    ``carry_times`` reads the flight date and clock once per landing row and
+    carries them as ``_day`` and ``_clock`` for the detail build. Parsed
+    there, they are plain columns above the deduplication, so filters on
+    them are not pushed below it and re-parsed inside the scan.
     """
     valid = landing.where(passes_all(flight_rules()))
+    carried: list[str] = []
+    if carry_times:
+        valid = valid.withColumns({"_day": flight_day(F.col("flight_date")), "_clock": hhmm_minutes(F.col("crs_dep_time"))})
+        carried = ["_day", "_clock"]
     latest = latest_per_key(valid, [*batch_cols, *FLIGHT_KEY], newest_first(FLIGHT_LANDING_COLUMNS))
     return latest.select(
         *FLIGHT_LANDING_COLUMNS,
         F.col("loaded_ts").alias("source_loaded_ts"),
         run_ts.alias("loaded_ts"),
+        *carried,
     )
 
 
@@ -104,9 +116,11 @@ def stage_weather_frame(landing: DataFrame, run_ts: Column) -> DataFrame:
     )
 
 
-def staged_flights(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def staged_flights(
+    spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None, carry_times: bool = False
+) -> DataFrame:
     landing = read_table(spark, base_dir, "flight_landing")
-    return stage_flights_frame(landing, run_time(run_ts, landing))
+    return stage_flights_frame(landing, run_time(run_ts, landing), carry_times=carry_times)
 
 
 def staged_weather(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
