@@ -73,6 +73,7 @@ def assign_surrogate_keys(
             F.lit(0),
         ),
     ).select("_bucket", "_offset")
+    # At most ``buckets`` rows, so the broadcast has a fixed bound.
     return (
         numbered.join(F.broadcast(offsets), "_bucket")
         .withColumn(id_col, (F.lit(start_after) + F.col("_offset") + F.col("_n")).cast("long"))

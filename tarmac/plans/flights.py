@@ -166,7 +166,7 @@ def resolve_airport_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     codes = current_key_by_code(read_table(spark, base_dir, "airports"), "iata_code", "airport_dk")
     return (
-        uses.join(F.broadcast(codes), "code", "left")
+        uses.join(bounded_broadcast(codes), "code", "left")
         .select(
             "code", "airport_dk",
             F.coalesce(F.col("candidates"), F.lit(0)).cast("long").alias("candidates"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.timeparse import flight_day, ntz_lit
 from tarmac.functions.weather import WEATHER_FLAGS
 from tarmac.operators.contracts import broken_rules
-from tarmac.operators.keys import assign_surrogate_keys, new_keys
+from tarmac.operators.keys import assign_surrogate_keys, bounded_broadcast, new_keys
 from tarmac.operators.store import TableStore, changed_rows
 from tarmac.operators.temporal import interval_join, validity_intervals
 from tarmac.plans.flights import DETAIL_KEY, build_flights_frame, tail_problem, with_departure_times
@@ -175,7 +175,7 @@ def repair_history(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """
     lows = reports.groupBy("airport_dk").agg(F.min("date_start").alias("_low"))
     before_low = (
-        stored.join(F.broadcast(lows), "airport_dk")
+        stored.join(bounded_broadcast(lows), "airport_dk")
         .where(F.col("date_start") < F.col("_low"))
         .groupBy("airport_dk")
         .agg(F.max("date_start").alias("_prev"))
@@ -183,7 +183,7 @@ def repair_history(stored: DataFrame, reports: DataFrame) -> DataFrame:
     starts = lows.join(before_low, "airport_dk", "left").select(
         "airport_dk", F.coalesce("_prev", "_low").alias("_from")
     )
-    tail = stored.join(F.broadcast(starts), "airport_dk").where(F.col("date_start") >= F.col("_from")).drop("_from")
+    tail = stored.join(bounded_broadcast(starts), "airport_dk").where(F.col("date_start") >= F.col("_from")).drop("_from")
     tail = tail.drop("date_end", PARTITION)
     fresh = reports.select(*tail.columns)
     combined = tail.join(fresh.select("airport_dk", "date_start"), ["airport_dk", "date_start"], "left_anti").unionByName(fresh)

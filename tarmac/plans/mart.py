@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import latest_per_key
+from tarmac.operators.keys import bounded_broadcast
 from tarmac.operators.temporal import interval_join, whole_minutes_between
 from tarmac.plans.flights import detail_flights, flight_day_range
 from tarmac.plans.weather import weather_history
@@ -127,7 +128,7 @@ def unmatched_departures(spark: SparkSession, base_dir: str) -> DataFrame:
     matched = match_origin_weather(flights, history, ts_range=flight_day_range(spark, base_dir), how="left")
     firsts = history.groupBy(F.col("airport_dk").alias("_first_airport")).agg(F.min("date_start").alias("_first"))
     missing = matched.where(F.col("_w_start").isNull()).join(
-        F.broadcast(firsts), F.col("airport_origin_dk") == F.col("_first_airport"), "left"
+        bounded_broadcast(firsts), F.col("airport_origin_dk") == F.col("_first_airport"), "left"
     )
     reason = (
         F.when(F.col("airport_origin_dk").isNull(), F.lit("unknown_origin"))
