@@ -120,3 +120,29 @@ def consecutive_gaps(df: DataFrame, key: str, ts: str) -> DataFrame:
 def whole_minutes_between(earlier: Column, later: Column) -> Column:
     """Whole minutes from ``earlier`` to ``later`` (rounded down), on wall-clock values."""
     return F.timestamp_diff("MINUTE", earlier, later).cast("long")
+
+
+def asof_join(
+    probe: DataFrame,
+    observations: DataFrame,
+    probe_key: str,
+    probe_ts: str,
+    key: str,
+    ts: str,
+    ts_range: tuple[Column, Column] | None = None,
+    how: str = "left",
+    bucket_hours: int = 1,
+) -> DataFrame:
+    """Join each probe row to the latest observation of its key at or before ``probe_ts``, however old.
+
+    Observations become validity intervals (each lasts until the key's next
+    observation), then the bucketed interval join matches them. ``(key, ts)``
+    must be unique in ``observations`` and its columns must not clash with
+    ``probe``. The whole observation row is carried, so a null field of the
+    latest observation stays null instead of inheriting an older value.
+    """
+    intervals = validity_intervals(observations, key, ts, "_asof_end")
+    return interval_join(
+        probe, intervals, probe_key, probe_ts, key, ts, "_asof_end", ts_range=ts_range, how=how,
+        bucket_hours=bucket_hours,
+    ).drop("_asof_end")

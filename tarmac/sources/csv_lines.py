@@ -84,7 +84,7 @@ def parse_lines(
             if max_len is not None:
                 too_long.append(F.coalesce(F.length(raw) > max_len, F.lit(False)))
         elif spark_type == "timestamp_ntz":
-            value = _dotted_datetime(raw)
+            value = dotted_datetime(raw)
             bad_date.append(raw.isNotNull() & F.col(name).isNull())
         else:
             value = raw.try_cast(spark_type)
@@ -111,7 +111,7 @@ def _any(conditions: list[Column]) -> Column:
     return out
 
 
-def _dotted_datetime(raw: Column) -> Column:
+def dotted_datetime(raw: Column) -> Column:
     """``dd.MM.yyyy HH:mm`` to ``timestamp_ntz``; null unless a real calendar moment."""
     pattern = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 
