@@ -8,7 +8,8 @@ not change in any business column before their upsert, so rereading the last
 load (the marker bound is inclusive) does not cascade into the mart.
 
 Jobs: ``stage_flights``, ``stage_weather``, ``build_flights``,
-``build_airport_weather`` and ``build_fact_departure``.
+``build_airport_weather`` and ``build_fact_departure``; ``run_ingest`` loads
+delivered CSV lines into the landing tables before them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,15 @@ from tarmac.operators.contracts import broken_rules
 from tarmac.operators.keys import assign_surrogate_keys, bounded_broadcast, new_keys
 from tarmac.operators.store import TableStore, changed_rows
 from tarmac.operators.temporal import interval_join, validity_intervals
+from tarmac.plans.ingest import (
+    REJECT_COLUMNS,
+    flight_landing_rows,
+    flight_rows,
+    parse_flight_lines,
+    parse_weather_lines,
+    weather_landing_rows,
+    weather_rows,
+)
 from tarmac.plans.flights import DETAIL_KEY, build_flights_frame, tail_problem, with_departure_times
 from tarmac.plans.mart import FACT_COLUMNS, FACT_KEY, departure_facts
 from tarmac.plans.staging import flight_rules, stage_flights_frame, stage_weather_frame
@@ -98,6 +108,42 @@ def _keep_changed(store: TableStore, name: str, batch: DataFrame, compare: list[
     return changed_rows(batch, _touched(store, name, batch), compare)
 
 
+# ---- ingest ---------------------------------------------------------------------
+
+
+def run_ingest(store: TableStore, lines: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Load delivered CSV lines into the landing tables; returns good and bad lines per new file.
+
+    Files already ingested are skipped, so a rerun adds nothing twice. Good
+    lines are appended to ``flight_landing`` / ``weather_landing`` with their
+    file and line as lineage, bad lines go to the ``feed_line_rejects``
+    quarantine with a reason, and the per-file counts are recorded last.
+    """
+    stamp = ntz_lit(run_ts)
+    if store.exists("ingested_files"):
+        lines = lines.join(store.read("ingested_files").select("file_name"), "file_name", "left_anti")
+    flights = parse_flight_lines(lines).checkpoint(eager=True)
+    weather = parse_weather_lines(lines).checkpoint(eager=True)
+    store.append("flight_landing", flight_landing_rows(flight_rows(flights, stamp)))
+    store.append("weather_landing", weather_landing_rows(weather_rows(weather, stamp)))
+    rejects = flights.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).unionByName(
+        weather.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    )
+    store.upsert("feed_line_rejects", rejects, ["file_name", "line_no"])
+    counts = (
+        flights.select("feed", "file_name", "reason")
+        .unionByName(weather.select("feed", "file_name", "reason"))
+        .groupBy("feed", "file_name")
+        .agg(
+            F.count_if(F.col("reason").isNull()).alias("good_lines"),
+            F.count_if(F.col("reason").isNotNull()).alias("bad_lines"),
+        )
+        .withColumn("loaded_ts", stamp)
+    )
+    store.append("ingested_files", counts)
+    return store.read("ingested_files").where(F.col("loaded_ts") == stamp)
+
+
 # ---- staging --------------------------------------------------------------------
 
 

@@ -127,3 +127,20 @@ def test_fact_plan_has_no_python_udf_or_pair_explosion(spark, small_dir):
     plan = mart.build_fact_departure(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
+
+
+def test_ingest_job_appends_once_and_quarantines(spark, small_dir):
+    from tarmac.plans import ingest
+    from tarmac.plans.jobs import run_ingest
+
+    store = refresh.fresh_store(spark)
+    lines = spark.read.parquet(f"{small_dir}/feed_lines.parquet")
+    stamp = dt.datetime(2024, 6, 1)
+    counts = run_ingest(store, lines, stamp)
+    expected = ingest.ingest_counts(spark, small_dir)
+    assert counts.drop("loaded_ts").exceptAll(expected).count() == 0
+    good = ingest.ingest_flight_csv(spark, small_dir, stamp).count()
+    assert store.read("flight_landing").count() == good
+    assert store.read("feed_line_rejects").count() == ingest.feed_line_rejects(spark, small_dir).count()
+    assert run_ingest(store, lines, stamp + dt.timedelta(days=1)).count() == 0
+    assert store.read("flight_landing").count() == good
