@@ -2,9 +2,9 @@
 
 Both operators avoid putting a whole key's history into one task:
 
-* ``next_start`` computes ``lead(start)`` per key and calendar month, then
-  patches the last row of each month from a small per-month summary, so a
-  station that reports far more often than the others is still split by month.
+* ``next_start`` computes ``lead(start)`` per key and calendar day, then
+  patches the last row of each day from a small per-day summary, so a
+  station that reports far more often than the others is still split by day.
 * ``interval_join`` copies each interval into the fixed-width time buckets it
   overlaps (clipped to the probe side's time range) and equi-joins on
   ``(key, bucket)``. Intervals of a key never overlap, so each probe row is
@@ -22,26 +22,24 @@ from pyspark.sql import functions as F
 from tarmac.functions.timeparse import OPEN_END, ntz_lit
 
 
-def _month(ts: Column) -> Column:
-    return F.trunc(F.to_date(ts), "month")
-
-
 def next_start(df: DataFrame, key: str, start: str, out: str) -> DataFrame:
     """Add ``out``: the next greater ``start`` of the same ``key``, null for the key's last row.
 
-    ``(key, start)`` must be unique.
+    ``(key, start)`` must be unique. The ordered window runs per key and day;
+    the first start of each following day comes from a per-day summary
+    (partially aggregated, one row per key and day).
     """
-    w_month = Window.partitionBy(key, "_month").orderBy(start)
-    with_month = df.withColumn("_month", _month(F.col(start)))
-    within = with_month.withColumn("_next", F.lead(start).over(w_month))
-    firsts = with_month.groupBy(key, "_month").agg(F.min(start).alias("_first"))
+    w_day = Window.partitionBy(key, "_day").orderBy(start)
+    with_day = df.withColumn("_day", F.to_date(F.col(start)))
+    within = with_day.withColumn("_next", F.lead(start).over(w_day))
+    firsts = with_day.groupBy(key, "_day").agg(F.min(start).alias("_first"))
     following = firsts.withColumn(
-        "_next_month_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_month"))
-    ).select(key, "_month", "_next_month_first")
+        "_next_day_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_day"))
+    ).select(key, "_day", "_next_day_first")
     return (
-        within.join(following, [key, "_month"], "left")
-        .withColumn(out, F.coalesce(F.col("_next"), F.col("_next_month_first")))
-        .drop("_month", "_next", "_next_month_first")
+        within.join(following, [key, "_day"], "left")
+        .withColumn(out, F.coalesce(F.col("_next"), F.col("_next_day_first")))
+        .drop("_day", "_next", "_next_day_first")
     )
 
 
@@ -99,13 +97,27 @@ def interval_join(
         .drop("_first", "_last")
     )
     probe_b = probe.withColumn("_pb", bucket_index(F.col(probe_ts), bucket_hours))
+    if how == "left":
+        # Probe rows without a key or time cannot match; they skip the join
+        # instead of hashing together into one partition.
+        keyless = F.col(probe_key).isNull() | F.col("_pb").isNull()
+        joined = _bucket_join(probe_b.where(~keyless), copies, probe_key, probe_ts, key, start, end, "left")
+        unmatched = probe_b.where(keyless)
+        for field in copies.schema.fields:
+            if field.name not in unmatched.columns:
+                unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
+        return joined.unionByName(unmatched.select(*joined.columns)).drop("_pb", "_hb")
+    return _bucket_join(probe_b, copies, probe_key, probe_ts, key, start, end, how).drop("_pb", "_hb")
+
+
+def _bucket_join(probe_b: DataFrame, copies: DataFrame, probe_key, probe_ts, key, start, end, how) -> DataFrame:
     cond = (
         (probe_b[probe_key] == copies[key])
         & (probe_b["_pb"] == copies["_hb"])
         & (probe_b[probe_ts] >= copies[start])
         & (probe_b[probe_ts] < copies[end])
     )
-    return probe_b.join(copies, cond, how).drop("_pb", "_hb")
+    return probe_b.join(copies, cond, how)
 
 
 def consecutive_gaps(df: DataFrame, key: str, ts: str) -> DataFrame:
