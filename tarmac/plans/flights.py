@@ -23,7 +23,7 @@ from tarmac.operators.keys import (
     new_keys,
 )
 from tarmac.plans.common import run_time
-from tarmac.plans.staging import stage_flights_frame, staged_flights
+from tarmac.plans.staging import staged_flight_keys, staged_flights
 from tarmac.sources.schemas import FLIGHT_KEY
 from tarmac.sources.tables import read_table
 
@@ -153,7 +153,7 @@ def derive_departure_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resolve_airport_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every airport code used by staged flights with its current key and usage counts."""
-    staged = staged_flights(spark, base_dir)
+    staged = staged_flight_keys(read_table(spark, base_dir, "flight_landing"))
     uses = staged.select(
         F.explode(
             F.array(
@@ -187,7 +187,9 @@ def flights_without_tail(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unknown_airport_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Airport codes used by staged flights that the dimension does not know."""
-    staged = staged_flights(spark, base_dir).withColumn("_day", flight_day(F.col("flight_date")))
+    staged = staged_flight_keys(read_table(spark, base_dir, "flight_landing")).withColumn(
+        "_day", flight_day(F.col("flight_date"))
+    )
     uses = staged.select(
         F.explode(
             F.array(
@@ -234,9 +236,8 @@ def register_flight_keys(spark: SparkSession, base_dir: str, run_ts: dt.datetime
     registry = read_table(spark, base_dir, "flight_key_registry").where(F.col("system_n") == "flights")
     landing = read_table(spark, base_dir, "flight_landing")
     stamp = run_time(run_ts, landing)
-    staged = stage_flights_frame(landing, stamp)
     start_after = registry.agg(F.coalesce(F.max("dwh_id"), F.lit(0))).first()[0]
-    fresh = new_keys(staged, registry, FLIGHT_KEY)
+    fresh = new_keys(staged_flight_keys(landing), registry, FLIGHT_KEY)
     return assign_surrogate_keys(fresh, FLIGHT_KEY, start_after).select(
         "dwh_id", *FLIGHT_KEY, F.lit("flights").alias("system_n"), stamp.cast("timestamp").alias("loaded_ts")
     )

@@ -116,6 +116,20 @@ def stage_weather_frame(landing: DataFrame, run_ts: Column) -> DataFrame:
     )
 
 
+def staged_flight_keys(landing: DataFrame) -> DataFrame:
+    """The staging keys a full load holds: keys with at least one valid row.
+
+    Needs only the key and rule columns, so the scan reads a fraction of the
+    landing, and the distinct is combined map-side.
+    """
+    return landing.where(passes_all(flight_rules())).select(*FLIGHT_KEY).distinct()
+
+
+def staged_weather_keys(landing: DataFrame) -> DataFrame:
+    """The weather staging keys a full load holds: keys with at least one kept row."""
+    return landing.where(passes_all(weather_staging_rules())).select(*WEATHER_KEY).distinct()
+
+
 def staged_flights(
     spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None, carry_times: bool = False
 ) -> DataFrame:

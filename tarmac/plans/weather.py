@@ -23,7 +23,7 @@ from tarmac.operators.temporal import (
     whole_minutes_between,
 )
 from tarmac.plans.common import before, marker_of, run_time
-from tarmac.plans.staging import stage_weather_frame, staged_weather
+from tarmac.plans.staging import stage_weather_frame, staged_weather, staged_weather_keys
 from tarmac.sources.schemas import WEATHER_KEY
 from tarmac.sources.tables import read_table
 
@@ -96,9 +96,8 @@ def register_weather_keys(spark: SparkSession, base_dir: str, run_ts: dt.datetim
     registry = read_table(spark, base_dir, "weather_key_registry").where(F.col("system_n") == "weather")
     landing = read_table(spark, base_dir, "weather_landing")
     stamp = run_time(run_ts, landing)
-    staged = stage_weather_frame(landing, stamp)
     start_after = registry.agg(F.coalesce(F.max("dwh_id"), F.lit(0))).first()[0]
-    fresh = new_keys(staged, registry, WEATHER_KEY, ["icao_code", "local_time"])
+    fresh = new_keys(staged_weather_keys(landing), registry, WEATHER_KEY, ["icao_code", "local_time"])
     return assign_surrogate_keys(fresh, WEATHER_KEY, start_after).select(
         "dwh_id", "icao_code", F.col("local_datetime").alias("local_time"),
         F.lit("weather").alias("system_n"), stamp.cast("timestamp").alias("loaded_ts"),
@@ -150,7 +149,9 @@ def weather_snapshot_at(spark: SparkSession, base_dir: str, at_ts: dt.datetime =
 
 def station_report_gaps(spark: SparkSession, base_dir: str, long_hours: int = 6) -> DataFrame:
     """Per station: reports, longest silence between reports and count of long silences."""
-    gaps = consecutive_gaps(staged_weather(spark, base_dir), "icao_code", "local_datetime")
+    gaps = consecutive_gaps(
+        staged_weather_keys(read_table(spark, base_dir, "weather_landing")), "icao_code", "local_datetime"
+    )
     return gaps.groupBy("icao_code").agg(
         F.count(F.lit(1)).alias("reports"),
         F.coalesce(F.max("gap_minutes"), F.lit(0)).cast("long").alias("longest_gap_minutes"),
@@ -166,7 +167,7 @@ def unknown_weather_stations(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "airports").where(F.col("icao_code").isNotNull()).select("icao_code").distinct()
     )
     return (
-        staged_weather(spark, base_dir)
+        staged_weather_keys(read_table(spark, base_dir, "weather_landing"))
         .join(known, "icao_code", "left_anti")
         .groupBy("icao_code")
         .agg(

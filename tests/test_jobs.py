@@ -30,7 +30,9 @@ def test_rerun_changes_nothing_and_empty_increment_keeps_markers(spark, small_di
     before = store.read("fact_departure")
     before_rows = before.collect()
     markers = store.read("load_markers").count()
+    registered = store.read("flight_key_registry").count(), store.read("weather_key_registry").count()
     results = run_refresh(ctx)
+    assert (store.read("flight_key_registry").count(), store.read("weather_key_registry").count()) == registered
     assert store.read("fact_departure").count() == len(before_rows)
     _same(store.read("fact_departure"), spark.createDataFrame(before_rows, before.schema))
     assert sum(r.marker_advanced for r in results) == store.read("load_markers").count() - markers
