@@ -41,10 +41,19 @@ def lookup_key(df: DataFrame, code_map: DataFrame, code_col: str, out: str, key:
 
 
 def new_keys(batch: DataFrame, registry: DataFrame, keys: Sequence[str], registry_keys: Sequence[str] | None = None) -> DataFrame:
-    """Distinct ``keys`` of ``batch`` that the registry does not hold (all columns equal)."""
+    """Distinct ``keys`` of ``batch`` that the registry does not hold (all columns equal).
+
+    When the batch's keys fit a broadcast, the registry is only semi-joined
+    against them map-side (it is never shuffled); the anti join then runs on
+    the small set of batch keys.
+    """
     registry_keys = list(registry_keys or keys)
     reg = registry.select(*[F.col(r).alias(k) for k, r in zip(keys, registry_keys)])
-    return batch.select(*keys).distinct().join(reg, list(keys), "left_anti")
+    wanted = batch.select(*keys).distinct()
+    shipped = bounded_broadcast(wanted)
+    if shipped is not wanted:
+        reg = reg.join(shipped, list(keys), "left_semi")
+    return wanted.join(reg, list(keys), "left_anti")
 
 
 def assign_surrogate_keys(

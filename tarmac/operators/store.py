@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.timeparse import ntz_lit
 from tarmac.operators.dedup import latest_per_key
+from tarmac.operators.keys import bounded_broadcast
 
 MARKERS = "load_markers"
 
@@ -52,14 +53,30 @@ def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe:
 
 
 def replace_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
-    """``target`` without the keys ``batch`` carries, plus ``batch``: an upsert as a DataFrame."""
-    kept = target.join(batch.select(*keys), key_match(target, batch.select(*keys), keys, null_safe), "left_anti")
+    """``target`` without the keys ``batch`` carries, plus ``batch``: an upsert as a DataFrame.
+
+    The batch's keys are broadcast when they fit, so the target is filtered
+    map-side instead of being shuffled.
+    """
+    batch_keys = bounded_broadcast(batch.select(*keys).distinct())
+    kept = target.join(batch_keys, key_match(target, batch_keys, keys, null_safe), "left_anti")
     return kept.unionByName(batch)
 
 
-def changed_rows(batch: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` that ``stored`` does not hold with equal ``columns`` (nulls equal)."""
+def changed_rows(
+    batch: DataFrame, stored: DataFrame, columns: Sequence[str], keys: Sequence[str] | None = None
+) -> DataFrame:
+    """Rows of ``batch`` that ``stored`` does not hold with equal ``columns`` (nulls equal).
+
+    With ``keys``, stored rows are first narrowed (map-side, when the batch's
+    keys fit a broadcast) to the keys the batch carries.
+    """
     right = stored.select(*columns)
+    if keys:
+        batch_keys = batch.select(*keys).distinct()
+        shipped = bounded_broadcast(batch_keys)
+        if shipped is not batch_keys:
+            right = right.join(shipped, key_match(right, shipped, keys, True), "left_semi")
     return batch.join(right, key_match(batch, right, columns, True), "left_anti")
 
 

@@ -101,11 +101,11 @@ def _touched(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
     return store.read(name).where(F.col(PARTITION).isin(months))
 
 
-def _keep_changed(store: TableStore, name: str, batch: DataFrame, compare: list[str]) -> DataFrame:
+def _keep_changed(store: TableStore, name: str, batch: DataFrame, compare: list[str], keys) -> DataFrame:
     """Batch rows that are new or differ in ``compare`` from the stored row; reads only touched months."""
     if not store.exists(name):
         return batch
-    return changed_rows(batch, _touched(store, name, batch), compare)
+    return changed_rows(batch, _touched(store, name, batch), compare, keys)
 
 
 # ---- ingest ---------------------------------------------------------------------
@@ -153,9 +153,10 @@ def run_stage_flights(ctx: RunContext) -> JobResult:
     if ts2 is None:
         return JobResult("stage_flights", None, None, False)
     rejects = broken_rules(inc.distinct(), flight_rules()).select(
-        "source_file", "source_line", "loaded_ts", *FLIGHT_KEY, "rule", "bad_value"
+        "source_file", "source_line", "loaded_ts", *FLIGHT_KEY, "rule", "bad_value",
+        _month_of(F.col("loaded_ts")).alias(PARTITION),
     )
-    store.upsert("flight_landing_rejects", rejects, ["source_file", "source_line", "loaded_ts", "rule"])
+    store.upsert("flight_landing_rejects", rejects, ["source_file", "source_line", "loaded_ts", "rule"], PARTITION)
     batch = stage_flights_frame(inc, ctx.stamp).withColumn(PARTITION, _month_of(flight_day(F.col("flight_date"))))
     store.upsert("staging_flights", batch, FLIGHT_KEY, PARTITION)
     return finish(ctx, "stage_flights", ts1, ts2)
@@ -197,13 +198,14 @@ def run_build_flights(ctx: RunContext) -> JobResult:
         *FLIGHT_KEY, "tail_number",
         F.when(~F.col("readable"), F.lit("unreadable_time")).otherwise(tail_problem()).alias("reason"),
         ctx.stamp.alias("loaded_ts"),
+        _month_of(flight_day(F.col("flight_date"))).alias(PARTITION),
     )
-    store.upsert("flight_detail_rejects", quarantine, FLIGHT_KEY)
+    store.upsert("flight_detail_rejects", quarantine, FLIGHT_KEY, PARTITION)
     detail = build_flights_frame(inc, ctx.airports, ctx.stamp).withColumn(
         PARTITION, _month_of(F.col("flight_dep_scheduled_ts"))
     )
     business = [c for c in detail.columns if c not in ("loaded_ts", PARTITION)]
-    detail = _keep_changed(store, "flights", detail, business)
+    detail = _keep_changed(store, "flights", detail, business, list(DETAIL_KEY))
     store.upsert("flights", detail, DETAIL_KEY, PARTITION)
     return finish(ctx, "build_flights", ts1, ts2)
 
@@ -244,15 +246,17 @@ def run_build_airport_weather(ctx: RunContext) -> JobResult:
     _register(store, "weather_key_registry", inc, WEATHER_KEY, ["icao_code", "local_time"], "weather", ctx.stamp)
     codes = station_code_map(ctx.airports)
     unknown = inc.join(codes, F.col("icao_code") == F.col("code"), "left_anti").select(
-        *WEATHER_KEY, F.lit("unknown_station").alias("reason"), ctx.stamp.alias("loaded_ts")
+        *WEATHER_KEY, F.lit("unknown_station").alias("reason"), ctx.stamp.alias("loaded_ts"),
+        _month_of(F.col("local_datetime")).alias(PARTITION),
     )
-    store.upsert("weather_detail_rejects", unknown, WEATHER_KEY)
+    store.upsert("weather_detail_rejects", unknown, WEATHER_KEY, PARTITION)
     reports = airport_reports(inc, ctx.airports).withColumn("loaded_ts", ctx.stamp)
     if store.exists("airport_weather"):
         stored = store.read("airport_weather")
-        reports = changed_rows(reports, stored, ["airport_dk", "date_start", *HISTORY_VALUES])
+        interval_key = ["airport_dk", "date_start"]
+        reports = changed_rows(reports, stored, [*interval_key, *HISTORY_VALUES], interval_key)
         history = repair_history(stored, reports)
-        history = changed_rows(history, stored, ["airport_dk", "date_start", "date_end", *HISTORY_VALUES])
+        history = changed_rows(history, stored, [*interval_key, "date_end", *HISTORY_VALUES], interval_key)
         # Repaired intervals are restamped so the mart sees that their end moved.
         history = history.withColumn("loaded_ts", ctx.stamp)
     else:
