@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.timeparse import flight_day, ntz_lit
 from tarmac.functions.weather import WEATHER_FLAGS
-from tarmac.operators.contracts import broken_rules
+from tarmac.operators.contracts import broken_rules, passes_all
 from tarmac.operators.keys import assign_surrogate_keys, bounded_broadcast, new_keys
 from tarmac.operators.store import TableStore, changed_rows
 from tarmac.operators.temporal import interval_join, validity_intervals
@@ -152,7 +152,8 @@ def run_stage_flights(ctx: RunContext) -> JobResult:
     inc, ts1, ts2 = increment(store, "stage_flights", ctx.flight_landing)
     if ts2 is None:
         return JobResult("stage_flights", None, None, False)
-    rejects = broken_rules(inc.distinct(), flight_rules()).select(
+    breakers = inc.where(~passes_all(flight_rules())).distinct()
+    rejects = broken_rules(breakers, flight_rules()).select(
         "source_file", "source_line", "loaded_ts", *FLIGHT_KEY, "rule", "bad_value",
         _month_of(F.col("loaded_ts")).alias(PARTITION),
     )

@@ -169,8 +169,9 @@ def weather_rule_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flight_landing_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine: one row per distinct rule-breaking landing row and rule it breaks."""
-    landing = read_table(spark, base_dir, "flight_landing").distinct()
-    return broken_rules(landing, flight_rules()).select(
+    rules = flight_rules()
+    breakers = read_table(spark, base_dir, "flight_landing").where(~passes_all(rules)).distinct()
+    return broken_rules(breakers, rules).select(
         "source_file", "source_line", "loaded_ts", *FLIGHT_KEY, "rule", "bad_value"
     )
 
