@@ -45,8 +45,8 @@ def hhmm_minutes(hhmm: Column | str) -> Column:
     """
     text = F.col(hhmm) if isinstance(hhmm, str) else hhmm
     padded = F.lpad(text, 4, "0")
-    hours = F.substring(padded, 1, 2).cast("int")
-    minutes = F.substring(padded, 3, 2).cast("int")
+    hours = F.substring(padded, 1, 2).try_cast("int")
+    minutes = F.substring(padded, 3, 2).try_cast("int")
     valid = text.rlike(_HHMM) & (((hours <= 23) & (minutes <= 59)) | (padded == F.lit("2400")))
     return F.when(valid, hours * 60 + minutes)
 

@@ -116,7 +116,7 @@ def dotted_datetime(raw: Column) -> Column:
     pattern = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 
     def part(i: int) -> Column:
-        return F.regexp_extract(raw, pattern, i).cast("int")
+        return F.regexp_extract(raw, pattern, i).try_cast("int")
 
     return F.when(
         raw.rlike(pattern),
