@@ -70,7 +70,10 @@ def parse_lines(
     # so the line is split once per row instead of once per use.
     unquoted = F.struct(
         F.col("_fields").alias("_fields"),
-        *[unquote(F.col("_fields")[i], quoted_empty_is_null).alias(f"_raw{i}") for i in range(len(fields))],
+        *[
+            unquote(F.try_element_at(F.col("_fields"), F.lit(i + 1)), quoted_empty_is_null).alias(f"_raw{i}")
+            for i in range(len(fields))
+        ],
     )
     raws = split.select(*lines.columns, F.inline(F.array(unquoted)))
     typed = []

@@ -87,3 +87,20 @@ def test_weather_csv_station_from_file_name(spark):
     assert row.icao_code == "KXYZ"
     assert row.local_datetime == dt.datetime(2024, 2, 1, 10, 30)
     assert row.t_air_temperature == Decimal("-1.5") and row.ff10_max_gust_value is None and row.ww_recent is None
+
+
+def test_line_parser_rejects_short_and_broken_lines(spark):
+    # Made-up delivered lines: a good one, one field short, an unclosed quote, a doubled quote.
+    good = '2024,1,1,"1/5/2024","QX","N1",7,"AAA","BBB","0930","0931",1.00,0.00,,50.00,300.00,'
+    rows = [
+        ("f.csv", 2, "flights", good),
+        ("f.csv", 3, "flights", good.rsplit(",", 1)[0]),
+        ("f.csv", 4, "flights", '2024,1,1,"1/5/2024,"QX"'),
+        ("f.csv", 5, "flights", good.replace('"N1"', '"N""1"')),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, feed string, line string")
+    got = {r.line_no: (r.reason, r.tail_number) for r in ingest.parse_flight_lines(lines).collect()}
+    assert got[2] == (None, "N1")
+    assert got[3][0] == "wrong_field_count"
+    assert got[4][0] == "malformed_quotes"
+    assert got[5] == (None, 'N"1')
