@@ -220,25 +220,52 @@ def repair_history(stored: DataFrame, reports: DataFrame) -> DataFrame:
     For each airport in ``reports``, the stored interval just before its
     earliest new report is the first one whose end can move; intervals from
     there on are recomputed together with the new reports (which replace
-    stored reports of the same start).
+    stored reports of the same start). When ``stored`` is partitioned by
+    event month, the predecessor is looked up in the months from the one
+    before the earliest new report, and in older months only for airports
+    silent since then; the recomputed tail is read from the earliest month
+    it needs, so a repair does not read whole station histories.
     """
     lows = reports.groupBy("airport_dk").agg(F.min("date_start").alias("_low"))
-    before_low = (
-        stored.join(bounded_broadcast(lows), "airport_dk")
-        .where(F.col("date_start") < F.col("_low"))
-        .groupBy("airport_dk")
-        .agg(F.max("date_start").alias("_prev"))
-    )
+    partitioned = PARTITION in stored.columns
+    if partitioned:
+        earliest = lows.agg(F.min("_low")).first()[0]
+        if earliest is None:
+            return reports.limit(0).withColumn("date_end", F.col("date_start"))
+        recent_from = (earliest.replace(day=1) - dt.timedelta(days=1)).strftime("%Y-%m")
+        recent = stored.where(F.col(PARTITION) >= F.lit(recent_from))
+    else:
+        recent = stored
+    before_low = _latest_before(recent, lows)
+    if partitioned:
+        silent = lows.join(before_low, "airport_dk", "left_anti")
+        if silent.limit(1).count():
+            older = stored.where(F.col(PARTITION) < F.lit(recent_from))
+            before_low = before_low.unionByName(_latest_before(older, silent))
     starts = lows.join(before_low, "airport_dk", "left").select(
         "airport_dk", F.coalesce("_prev", "_low").alias("_from")
     )
-    tail = stored.join(bounded_broadcast(starts), "airport_dk").where(F.col("date_start") >= F.col("_from")).drop("_from")
+    source = stored
+    if partitioned:
+        first_needed = starts.agg(F.min("_from")).first()[0]
+        source = stored.where(F.col(PARTITION) >= F.lit(first_needed.strftime("%Y-%m")))
+    tail = source.join(bounded_broadcast(starts), "airport_dk").where(F.col("date_start") >= F.col("_from")).drop("_from")
     tail = tail.drop("date_end", PARTITION)
     fresh = reports.select(*tail.columns)
     combined = tail.join(fresh.select("airport_dk", "date_start"), ["airport_dk", "date_start"], "left_anti").unionByName(fresh)
     return validity_intervals(combined, "airport_dk", "date_start")
 
 
+def _latest_before(stored: DataFrame, lows: DataFrame) -> DataFrame:
+    """Per airport of ``lows``: the latest stored start before its ``_low`` (as ``_prev``)."""
+    return (
+        stored.join(bounded_broadcast(lows), "airport_dk")
+        .where(F.col("date_start") < F.col("_low"))
+        .groupBy("airport_dk")
+        .agg(F.max("date_start").alias("_prev"))
+    )
+
+
 def run_build_airport_weather(ctx: RunContext) -> JobResult:
     store = ctx.store
     inc, ts1, ts2 = increment(store, "build_airport_weather", store.read("staging_weather"))

@@ -146,3 +146,23 @@ def test_ingest_job_appends_once_and_quarantines(spark, small_dir):
     assert store.read("feed_line_rejects").count() == ingest.feed_line_rejects(spark, small_dir).count()
     assert run_ingest(store, lines, stamp + dt.timedelta(days=1)).count() == 0
     assert store.read("flight_landing").count() == good
+
+
+def test_repair_finds_predecessor_after_long_silence(spark):
+    t = dt.datetime
+    schema = (
+        "airport_dk int, weather_type_dk string, cold smallint, rain smallint, snow smallint, thunderstorm smallint,"
+        " drizzle smallint, fog_mist smallint, t int, max_gws int, w_speed int, date_start timestamp_ntz,"
+        " date_end timestamp_ntz, loaded_ts timestamp_ntz, event_month string"
+    )
+    stored = spark.createDataFrame(
+        [
+            (1, "000000", 0, 0, 0, 0, 0, 0, 5, None, 3, t(2024, 1, 5), t(2024, 1, 9), t(2024, 1, 10), "2024-01"),
+            (1, "000000", 0, 0, 0, 0, 0, 0, 6, None, 3, t(2024, 1, 9), OPEN_END, t(2024, 1, 10), "2024-01"),
+            (2, "000000", 0, 0, 0, 0, 0, 0, 7, None, 3, t(2024, 3, 1), OPEN_END, t(2024, 3, 2), "2024-03"),
+        ],
+        schema,
+    )
+    late = stored.limit(1).drop("date_end", "event_month").withColumn("date_start", F.lit(t(2024, 3, 20)))
+    got = sorted((r.airport_dk, r.date_start, r.date_end) for r in repair_history(stored, late).collect())
+    assert got == [(1, t(2024, 1, 9), t(2024, 3, 20)), (1, t(2024, 3, 20), OPEN_END)]
