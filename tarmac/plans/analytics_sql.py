@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact reports over flights and facts."""
+"""Equivalent SQL (DuckDB dialect) for the exact reports over flights and facts."""
 
 from tarmac.plans.flights_sql import BUILD_FLIGHTS_SQL
 from tarmac.plans.mart_sql import BUILD_FACT_DEPARTURE_SQL

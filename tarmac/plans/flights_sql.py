@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the flight detail queries."""
+"""Equivalent SQL (DuckDB dialect) for the flight detail queries."""
 
 from tarmac.plans.staging_sql import STAGE_FLIGHTS_SQL
 

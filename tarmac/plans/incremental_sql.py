@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the incremental mart and the write-path queries.
+"""Equivalent SQL (DuckDB dialect) for the incremental mart and the write-path queries.
 
 The old state is the same SQL as the new one, read over the landing rows
 loaded before a job's marker: the landing table names are swapped for

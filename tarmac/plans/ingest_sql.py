@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for CSV-line ingest.
+"""Equivalent SQL (DuckDB dialect) for CSV-line ingest.
 
 The statements are generated from the same field layouts the Spark parser
 uses, so that a change of layout changes both.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the delivery reports."""
+"""Equivalent SQL (DuckDB dialect) for the delivery reports."""
 
 FLIGHT_CORRECTIONS_SQL = """
 WITH v AS (

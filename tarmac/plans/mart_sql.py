@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the mart queries."""
+"""Equivalent SQL (DuckDB dialect) for the mart queries."""
 
 from tarmac.plans.flights_sql import BUILD_FLIGHTS_SQL
 from tarmac.plans.weather_sql import BUILD_AIRPORT_WEATHER_SQL

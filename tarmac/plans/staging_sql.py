@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the staging queries.
+"""Equivalent SQL (DuckDB dialect) for the staging queries.
 
 Each constant states independently what its query returns; the tests run it
 over the same tables with DuckDB and compare. Table names are the input

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weather history queries."""
+"""Equivalent SQL (DuckDB dialect) for the weather history queries."""
 
 from tarmac.plans.staging_sql import STAGE_WEATHER_SQL
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what its SQL returns, on small and on deliberately odd tables."""
+"""Every query with equivalent SQL returns what its SQL returns, on small and on deliberately odd tables."""
 
 import pytest
 
