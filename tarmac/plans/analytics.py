@@ -201,3 +201,45 @@ def approx_distinct_tails_per_airport(spark: SparkSession, base_dir: str, rsd: f
             F.approx_count_distinct("tail_number", rsd).alias("tails"),
         )
     )
+
+
+def gust_band_cancellations(spark: SparkSession, base_dir: str, width: int = 5) -> DataFrame:
+    """Cancellations and delay per band of the origin's wind gust at scheduled departure.
+
+    Bands are ``floor(max_gws / width) * width`` m/s; facts whose report gave
+    no gust form their own band (``band`` null), so missing readings are
+    neither dropped nor mixed into calm weather.
+    """
+    band = (F.floor(F.col("max_gws") / F.lit(width)) * width).cast("int")
+    return (
+        fact_departures(spark, base_dir)
+        .groupBy(band.alias("band"))
+        .agg(
+            F.count(F.lit(1)).alias("facts"),
+            F.count_if(F.col("cancelled") == 1).alias("cancelled"),
+            F.avg("dep_delay_min").alias("avg_delay"),
+            F.avg("w_speed").alias("avg_wind_speed"),
+        )
+        .withColumn("cancel_rate", _rate("cancelled", "facts"))
+        .select("band", "facts", "cancelled", "cancel_rate", "avg_delay", "avg_wind_speed")
+    )
+
+
+def departure_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scheduled hour of day: departures with weather, share in precipitation or fog, mean delay."""
+    wet = F.lit(False)
+    for position in (2, 3, 4, 5):
+        wet = wet | (_flag_digit(position) == 1)
+    return (
+        fact_departures(spark, base_dir)
+        .groupBy(F.hour("flight_scheduled_ts").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("facts"),
+            F.count_if(wet).alias("wet_facts"),
+            F.count_if(_flag_digit(6) == 1).alias("fog_facts"),
+            F.avg("dep_delay_min").alias("avg_delay"),
+            F.count_if(F.col("cancelled") == 1).alias("cancelled"),
+        )
+        .withColumn("wet_share", _rate("wet_facts", "facts"))
+        .select("hour", "facts", "wet_facts", "wet_share", "fog_facts", "avg_delay", "cancelled")
+    )

@@ -77,3 +77,23 @@ SELECT origin_code, dest_code, flights, avg_delay,
        CAST(row_number() OVER (ORDER BY avg_delay DESC, origin_code, dest_code) AS INT) AS rank
 FROM r QUALIFY rank <= 20
 """
+
+GUST_BAND_CANCELLATIONS_SQL = f"""
+SELECT CAST(floor(max_gws / 5) * 5 AS INT) AS band, count(*) AS facts,
+       count(*) FILTER (WHERE cancelled = 1) AS cancelled,
+       CAST(count(*) FILTER (WHERE cancelled = 1) AS DOUBLE) / count(*) AS cancel_rate,
+       avg(dep_delay_min) AS avg_delay, avg(w_speed) AS avg_wind_speed
+FROM ({BUILD_FACT_DEPARTURE_SQL}) f GROUP BY CAST(floor(max_gws / 5) * 5 AS INT)
+"""
+
+DEPARTURE_HOUR_PROFILE_SQL = f"""
+WITH f AS (
+  SELECT *, substr(weather_type_dk, 2, 1) = '1' OR substr(weather_type_dk, 3, 1) = '1'
+            OR substr(weather_type_dk, 4, 1) = '1' OR substr(weather_type_dk, 5, 1) = '1' AS wet
+  FROM ({BUILD_FACT_DEPARTURE_SQL}) x)
+SELECT CAST(hour(flight_scheduled_ts) AS INT) AS hour, count(*) AS facts, count(*) FILTER (WHERE wet) AS wet_facts,
+       CAST(count(*) FILTER (WHERE wet) AS DOUBLE) / count(*) AS wet_share,
+       count(*) FILTER (WHERE substr(weather_type_dk, 6, 1) = '1') AS fog_facts,
+       avg(dep_delay_min) AS avg_delay, count(*) FILTER (WHERE cancelled = 1) AS cancelled
+FROM f GROUP BY CAST(hour(flight_scheduled_ts) AS INT)
+"""

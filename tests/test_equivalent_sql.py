@@ -59,6 +59,8 @@ PAIRS = [
     (analytics.airline_monthly_on_time, analytics_sql.AIRLINE_MONTHLY_ON_TIME_SQL),
     (analytics.weather_delay_share_by_airline, analytics_sql.WEATHER_DELAY_SHARE_BY_AIRLINE_SQL),
     (analytics.top_delayed_routes, analytics_sql.TOP_DELAYED_ROUTES_SQL),
+    (analytics.gust_band_cancellations, analytics_sql.GUST_BAND_CANCELLATIONS_SQL),
+    (analytics.departure_hour_profile, analytics_sql.DEPARTURE_HOUR_PROFILE_SQL),
     (lineage.flight_corrections, lineage_sql.FLIGHT_CORRECTIONS_SQL),
     (lineage.repeated_deliveries, lineage_sql.REPEATED_DELIVERIES_SQL),
     (lineage.late_flight_reports, lineage_sql.LATE_FLIGHT_REPORTS_SQL),
