@@ -74,7 +74,8 @@ class JobResult:
     marker_advanced: bool
 
 
-def _month_of(ts: Column) -> Column:
+def month_partition(ts: Column) -> Column:
+    """Event-month partition value (``yyyy-MM``) of a timestamp or date; ``none`` when it is null."""
     return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("none"))
 
 
@@ -155,10 +156,10 @@ def run_stage_flights(ctx: RunContext) -> JobResult:
     breakers = inc.where(~passes_all(flight_rules())).distinct()
     rejects = broken_rules(breakers, flight_rules()).select(
         "source_file", "source_line", "loaded_ts", *FLIGHT_KEY, "rule", "bad_value",
-        _month_of(F.col("loaded_ts")).alias(PARTITION),
+        month_partition(F.col("loaded_ts")).alias(PARTITION),
     )
     store.upsert("flight_landing_rejects", rejects, ["source_file", "source_line", "loaded_ts", "rule"], PARTITION)
-    batch = stage_flights_frame(inc, ctx.stamp).withColumn(PARTITION, _month_of(flight_day(F.col("flight_date"))))
+    batch = stage_flights_frame(inc, ctx.stamp).withColumn(PARTITION, month_partition(flight_day(F.col("flight_date"))))
     store.upsert("staging_flights", batch, FLIGHT_KEY, PARTITION)
     return finish(ctx, "stage_flights", ts1, ts2)
 
@@ -168,7 +169,7 @@ def run_stage_weather(ctx: RunContext) -> JobResult:
     inc, ts1, ts2 = increment(store, "stage_weather", ctx.weather_landing)
     if ts2 is None:
         return JobResult("stage_weather", None, None, False)
-    batch = stage_weather_frame(inc, ctx.stamp).withColumn(PARTITION, _month_of(F.col("local_datetime")))
+    batch = stage_weather_frame(inc, ctx.stamp).withColumn(PARTITION, month_partition(F.col("local_datetime")))
     store.upsert("staging_weather", batch, WEATHER_KEY, PARTITION)
     return finish(ctx, "stage_weather", ts1, ts2)
 
@@ -199,11 +200,11 @@ def run_build_flights(ctx: RunContext) -> JobResult:
         *FLIGHT_KEY, "tail_number",
         F.when(~F.col("readable"), F.lit("unreadable_time")).otherwise(tail_problem()).alias("reason"),
         ctx.stamp.alias("loaded_ts"),
-        _month_of(flight_day(F.col("flight_date"))).alias(PARTITION),
+        month_partition(flight_day(F.col("flight_date"))).alias(PARTITION),
     )
     store.upsert("flight_detail_rejects", quarantine, FLIGHT_KEY, PARTITION)
     detail = build_flights_frame(inc, ctx.airports, ctx.stamp).withColumn(
-        PARTITION, _month_of(F.col("flight_dep_scheduled_ts"))
+        PARTITION, month_partition(F.col("flight_dep_scheduled_ts"))
     )
     business = [c for c in detail.columns if c not in ("loaded_ts", PARTITION)]
     detail = _keep_changed(store, "flights", detail, business, list(DETAIL_KEY))
@@ -275,7 +276,7 @@ def run_build_airport_weather(ctx: RunContext) -> JobResult:
     codes = station_code_map(ctx.airports)
     unknown = inc.join(codes, F.col("icao_code") == F.col("code"), "left_anti").select(
         *WEATHER_KEY, F.lit("unknown_station").alias("reason"), ctx.stamp.alias("loaded_ts"),
-        _month_of(F.col("local_datetime")).alias(PARTITION),
+        month_partition(F.col("local_datetime")).alias(PARTITION),
     )
     store.upsert("weather_detail_rejects", unknown, WEATHER_KEY, PARTITION)
     reports = airport_reports(inc, ctx.airports).withColumn("loaded_ts", ctx.stamp)
@@ -289,7 +290,7 @@ def run_build_airport_weather(ctx: RunContext) -> JobResult:
         history = history.withColumn("loaded_ts", ctx.stamp)
     else:
         history = validity_intervals(reports, "airport_dk", "date_start")
-    history = history.withColumn(PARTITION, _month_of(F.col("date_start")))
+    history = history.withColumn(PARTITION, month_partition(F.col("date_start")))
     store.upsert("airport_weather", history, ["airport_dk", "date_start"], PARTITION)
     return finish(ctx, "build_airport_weather", ts1, ts2)
 
@@ -324,7 +325,7 @@ def run_build_fact_departure(ctx: RunContext) -> JobResult:
     ).select(*flights.columns)
     affected = changed_flights.unionByName(hit).dropDuplicates(list(DETAIL_KEY))
     facts = departure_facts(affected.drop(PARTITION), history.drop(PARTITION)).withColumn("loaded_ts", ctx.stamp)
-    facts = facts.withColumn(PARTITION, _month_of(F.col("flight_scheduled_ts")))
+    facts = facts.withColumn(PARTITION, month_partition(F.col("flight_scheduled_ts")))
     store.upsert("fact_departure", facts, FACT_KEY, PARTITION, null_safe=True)
     return finish(ctx, "build_fact_departure", ts1, ts2)
 

@@ -22,6 +22,7 @@ from tarmac.plans.jobs import (
     RunContext,
     StoppedBeforeMarker,
     fact_table,
+    month_partition,
     refresh,
     run_build_fact_departure,
     run_stage_flights,
@@ -67,10 +68,6 @@ def context(spark: SparkSession, base_dir: str, store: TableStore, run_ts: dt.da
     )
 
 
-def _month(ts) -> F.Column:
-    return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("none"))
-
-
 def seed_state_at(ctx: RunContext, marker: dt.datetime) -> None:
     """Write the warehouse as it stood when every job had loaded everything before ``marker``.
 
@@ -82,15 +79,15 @@ def seed_state_at(ctx: RunContext, marker: dt.datetime) -> None:
     stamp = ntz_lit(marker - dt.timedelta(seconds=1))
     old_f = ctx.flight_landing.where(F.col("loaded_ts") < ntz_lit(marker))
     old_w = ctx.weather_landing.where(F.col("loaded_ts") < ntz_lit(marker))
-    staged_f = stage_flights_frame(old_f, stamp).withColumn(PARTITION, _month(flight_day(F.col("flight_date"))))
-    staged_w = stage_weather_frame(old_w, stamp).withColumn(PARTITION, _month(F.col("local_datetime")))
+    staged_f = stage_flights_frame(old_f, stamp).withColumn(PARTITION, month_partition(flight_day(F.col("flight_date"))))
+    staged_w = stage_weather_frame(old_w, stamp).withColumn(PARTITION, month_partition(F.col("local_datetime")))
     flights = build_flights_frame(staged_f.drop(PARTITION), ctx.airports, stamp)
     history = build_airport_weather_frame(staged_w.drop(PARTITION), ctx.airports, stamp)
-    facts = departure_facts(flights, history).withColumn(PARTITION, _month(F.col("flight_scheduled_ts")))
+    facts = departure_facts(flights, history).withColumn(PARTITION, month_partition(F.col("flight_scheduled_ts")))
     store.write("staging_flights", staged_f, PARTITION)
     store.write("staging_weather", staged_w, PARTITION)
-    store.write("flights", flights.withColumn(PARTITION, _month(F.col("flight_dep_scheduled_ts"))), PARTITION)
-    store.write("airport_weather", history.withColumn(PARTITION, _month(F.col("date_start"))), PARTITION)
+    store.write("flights", flights.withColumn(PARTITION, month_partition(F.col("flight_dep_scheduled_ts"))), PARTITION)
+    store.write("airport_weather", history.withColumn(PARTITION, month_partition(F.col("date_start"))), PARTITION)
     store.write("fact_departure", facts, PARTITION)
     for job in JOB_ORDER:
         store.advance_marker(job, marker)
@@ -128,7 +125,7 @@ def restart_stage_flights(
     if marker is not None:
         old = ctx.flight_landing.where(F.col("loaded_ts") < ntz_lit(marker))
         seeded = stage_flights_frame(old, ntz_lit(marker - dt.timedelta(seconds=1)))
-        ctx.store.write("staging_flights", seeded.withColumn(PARTITION, _month(flight_day(F.col("flight_date")))), PARTITION)
+        ctx.store.write("staging_flights", seeded.withColumn(PARTITION, month_partition(flight_day(F.col("flight_date")))), PARTITION)
     ctx.stop_before_marker = {"stage_flights"}
     try:
         run_stage_flights(ctx)
