@@ -166,3 +166,20 @@ def test_repair_finds_predecessor_after_long_silence(spark):
     late = stored.limit(1).drop("date_end", "event_month").withColumn("date_start", F.lit(t(2024, 3, 20)))
     got = sorted((r.airport_dk, r.date_start, r.date_end) for r in repair_history(stored, late).collect())
     assert got == [(1, t(2024, 1, 9), t(2024, 3, 20)), (1, t(2024, 3, 20), OPEN_END)]
+
+
+def test_staging_in_batches_equals_one_load(spark, small_dir):
+    store = refresh.fresh_store(spark)
+    ctx = refresh.context(spark, small_dir, store, None)
+    landing = ctx.flight_landing
+    loads = [r[0] for r in landing.select("loaded_ts").distinct().orderBy("loaded_ts").collect()]
+    cuts = [loads[len(loads) // 3], loads[2 * len(loads) // 3], None]
+    for step, upper in enumerate(cuts):
+        ctx.flight_landing = landing if upper is None else landing.where(F.col("loaded_ts") < upper)
+        ctx.run_ts = ctx.run_ts + dt.timedelta(seconds=step)
+        run_stage_flights(ctx)
+    staged = store.read("staging_flights")
+    once = staging.stage_flights(spark, small_dir)
+    cols = [c for c in once.columns if c != "loaded_ts"]
+    assert staged.select(*cols).exceptAll(once.select(*cols)).count() == 0
+    assert once.select(*cols).exceptAll(staged.select(*cols)).count() == 0
