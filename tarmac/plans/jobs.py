@@ -323,8 +323,10 @@ def run_build_fact_departure(ctx: RunContext) -> JobResult:
         ),
         "airport_origin_dk", "flight_dep_scheduled_ts", "_c_airport", "_c_start", "_c_end",
     ).select(*flights.columns)
-    affected = changed_flights.unionByName(hit).dropDuplicates(list(DETAIL_KEY))
-    facts = departure_facts(affected.drop(PARTITION), history.drop(PARTITION)).withColumn("loaded_ts", ctx.stamp)
+    # Used twice (the join's time bounds and the join), so computed once and
+    # kept in the shared checkpoint folder.
+    affected = changed_flights.unionByName(hit).dropDuplicates(list(DETAIL_KEY)).drop(PARTITION).checkpoint(eager=True)
+    facts = departure_facts(affected, history.drop(PARTITION)).withColumn("loaded_ts", ctx.stamp)
     facts = facts.withColumn(PARTITION, month_partition(F.col("flight_scheduled_ts")))
     store.upsert("fact_departure", facts, FACT_KEY, PARTITION, null_safe=True)
     return finish(ctx, "build_fact_departure", ts1, ts2)
