@@ -67,7 +67,7 @@ def test_stop_before_marker_leaves_marker(spark, small_dir):
 
 
 def test_weather_replay_equals_full_build(spark, small_dir):
-    replayed = refresh.replay_build_airport_weather(spark, small_dir, groups=5)
+    replayed = refresh.replay_build_airport_weather(spark, small_dir, groups=3)
     _same(replayed, weather.build_airport_weather(spark, small_dir).select(*replayed.columns))
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 import tempfile
 from decimal import Decimal
 
@@ -73,8 +74,7 @@ def test_flight_csv_files_round_trip(spark, small_dir):
         out.write(header + "\n" + "\n".join(r["line"].rstrip("\r") for r in kept) + "\n")
     read = read_flight_csv(spark, [f"{folder}/flights_00.csv"], ntz_lit(stamp))
     cols = [name for name, _, _ in FLIGHT_CSV_FIELDS] + ["loaded_ts"]
-    assert read.select(*cols).exceptAll(good.select(*cols)).count() == 0
-    assert good.select(*cols).exceptAll(read.select(*cols)).count() == 0
+    assert Counter(map(tuple, read.select(*cols).collect())) == Counter(map(tuple, good.select(*cols).collect()))
 
 
 def test_weather_csv_station_from_file_name(spark):
