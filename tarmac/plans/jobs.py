@@ -178,15 +178,20 @@ def run_stage_weather(ctx: RunContext) -> JobResult:
 
 
 def _register(store: TableStore, name: str, batch: DataFrame, keys, registry_keys, system: str, stamp: Column) -> None:
-    registry = store.read(name)
-    start_after = registry.agg(F.coalesce(F.max("dwh_id"), F.lit(0))).first()[0]
-    fresh = new_keys(batch, registry.where(F.col("system_n") == system), keys, registry_keys)
+    """Append ids for the batch's keys that the registry ``name`` lacks (a new warehouse starts it empty)."""
+    if store.exists(name):
+        registry = store.read(name)
+        start_after = registry.agg(F.coalesce(F.max("dwh_id"), F.lit(0))).first()[0]
+        fresh = new_keys(batch, registry.where(F.col("system_n") == system), keys, registry_keys)
+    else:
+        start_after = 0
+        fresh = batch.select(*keys).distinct()
     ids = assign_surrogate_keys(fresh, keys, start_after)
     renamed = ids.select(
         "dwh_id", *[F.col(k).alias(r) for k, r in zip(keys, registry_keys)],
         F.lit(system).alias("system_n"), stamp.cast("timestamp").alias("loaded_ts"),
     )
-    store.append(name, renamed.select(*registry.columns))
+    store.append(name, renamed)
 
 
 def run_build_flights(ctx: RunContext) -> JobResult:

@@ -183,3 +183,18 @@ def test_staging_in_batches_equals_one_load(spark, small_dir):
     cols = [c for c in once.columns if c != "loaded_ts"]
     assert staged.select(*cols).exceptAll(once.select(*cols)).count() == 0
     assert once.select(*cols).exceptAll(staged.select(*cols)).count() == 0
+
+
+def test_new_warehouse_starts_its_registries(spark, small_dir):
+    from tarmac.operators.store import TableStore
+    from tarmac.plans.jobs import RunContext
+
+    store = TableStore(spark, refresh.fresh_store(spark).root + "-new")
+    def read(name):
+        return spark.read.parquet(f"{small_dir}/{name}.parquet")
+
+    ctx = RunContext(store, read("flight_landing"), read("weather_landing"), read("airports"), dt.datetime(2024, 6, 1))
+    run_refresh(ctx)
+    ids = store.read("flight_key_registry")
+    assert ids.count() == ids.select("dwh_id").distinct().count() == staging.stage_flights(spark, small_dir).count()
+    assert store.read("fact_departure").count() == mart.build_fact_departure(spark, small_dir).count()
