@@ -104,3 +104,14 @@ def test_line_parser_rejects_short_and_broken_lines(spark):
     assert got[3][0] == "wrong_field_count"
     assert got[4][0] == "malformed_quotes"
     assert got[5] == (None, 'N"1')
+
+
+def test_command_line_writes_partitioned_facts(spark, small_dir):
+    from tarmac.__main__ import main
+    from tarmac.plans import mart
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    main(["facts", "--input", small_dir, "--output", f"{folder}/facts"])
+    written = spark.read.parquet(f"{folder}/facts")
+    assert "scheduled_month" in written.columns
+    assert written.count() == mart.build_fact_departure(spark, small_dir).count()
