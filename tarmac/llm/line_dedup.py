@@ -172,8 +172,11 @@ def drop_common_lines(
     Repeated rows get equal results. A column of `docs` named like `into` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.select(F.struct("*").alias("row"), body.alias("text"))
-    keyed = keyed.select("row", "text", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    # Copies of a text differ in their other columns, which keeps them from meeting in one task.
+    hashed = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    keyed = docs.select(
+        F.struct("*").alias("row"), body.alias("text"), F.xxhash64(*hashed, body).alias("a"), F.xxhash64(F.lit(1), *hashed, body).alias("b")
+    )
     size = filters.agg(F.sum(F.length("filter"))).first()[0] or 0
     tables = None
     if size <= SENT_BYTES:
