@@ -83,10 +83,9 @@ def clean_by_line(docs: DataFrame, text: str = "text", rules: LineRules = LineRu
     base_failed = (F.col("n_words") < rules.least_words) | (F.col("n_repeat_words") > rules.repeated_share * F.col("n_words"))
     kept = ~base_failed & (F.col("n_lost_words") <= rules.lost_share * F.col("n_words"))
     fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words"]
-    return counted.select(
-        *[F.col(f"row.`{c}`") for c in docs.columns if c != into],
-        F.struct(*fields, base_failed.alias("base_failed"), kept.alias("kept"), "cleaned").alias(into),
-    )
+    verdict = F.struct(*fields, base_failed.alias("base_failed"), kept.alias("kept"), "cleaned")
+    # explode() over one element: a later filter on the verdict stays above it, and the rules run once.
+    return counted.select(*[F.col(f"row.`{c}`") for c in docs.columns if c != into], F.explode(F.array(verdict)).alias(into))
 
 
 def _count(line: Column, pattern: str) -> Column:
