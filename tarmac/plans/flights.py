@@ -233,11 +233,12 @@ def date_spelling_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def register_flight_keys(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Surrogate ids for staged flight keys the registry does not hold yet."""
-    registry = read_table(spark, base_dir, "flight_key_registry").where(F.col("system_n") == "flights")
+    registry = read_table(spark, base_dir, "flight_key_registry")
     landing = read_table(spark, base_dir, "flight_landing")
     stamp = run_time(run_ts, landing)
+    # Ids are unique over all systems that share the registry.
     start_after = registry.agg(F.coalesce(F.max("dwh_id"), F.lit(0))).first()[0]
-    fresh = new_keys(staged_flight_keys(landing), registry, FLIGHT_KEY)
+    fresh = new_keys(staged_flight_keys(landing), registry.where(F.col("system_n") == "flights"), FLIGHT_KEY)
     return assign_surrogate_keys(fresh, FLIGHT_KEY, start_after).select(
         "dwh_id", *FLIGHT_KEY, F.lit("flights").alias("system_n"), stamp.cast("timestamp").alias("loaded_ts")
     )

@@ -93,11 +93,12 @@ def classify_weather(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def register_weather_keys(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Surrogate ids for staged observations the weather registry does not hold yet."""
-    registry = read_table(spark, base_dir, "weather_key_registry").where(F.col("system_n") == "weather")
+    registry = read_table(spark, base_dir, "weather_key_registry")
     landing = read_table(spark, base_dir, "weather_landing")
     stamp = run_time(run_ts, landing)
+    # Ids are unique over all systems that share the registry.
     start_after = registry.agg(F.coalesce(F.max("dwh_id"), F.lit(0))).first()[0]
-    fresh = new_keys(staged_weather_keys(landing), registry, WEATHER_KEY, ["icao_code", "local_time"])
+    fresh = new_keys(staged_weather_keys(landing), registry.where(F.col("system_n") == "weather"), WEATHER_KEY, ["icao_code", "local_time"])
     return assign_surrogate_keys(fresh, WEATHER_KEY, start_after).select(
         "dwh_id", "icao_code", F.col("local_datetime").alias("local_time"),
         F.lit("weather").alias("system_n"), stamp.cast("timestamp").alias("loaded_ts"),

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 
 def _field_pattern(sep: str) -> str:
-    return f'"(?:[^"]|"")*"|[^{sep}"]*'
+    # Possessive repeats: the matcher never steps back, so a field of any length needs no stack.
+    return f'"[^"]*+(?:""[^"]*+)*+"|[^{sep}"]*+'
 
 
 def split_fields(line: Column, sep: str) -> Column:
@@ -26,7 +27,7 @@ def split_fields(line: Column, sep: str) -> Column:
     with one, which keeps an empty first field.
     """
     field = _field_pattern(sep)
-    whole = f"^(?:{field})(?:{sep}(?:{field}))*$"
+    whole = f"^(?:{field})(?:{sep}(?:{field}))*+$"
     return F.when(
         line.rlike(whole),
         F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f"{sep}({field})"), 1),
