@@ -1,22 +1,33 @@
 """Parquet tables of one warehouse, with upserts and an append-only marker log.
 
-Parquet tables cannot ``MERGE``. An upsert here reads only the partitions
-that the batch touches, replaces the rows whose key the batch carries, cuts
-the lineage with ``checkpoint()`` (so the old files are no longer needed),
-and rewrites those partitions with dynamic partition overwrite. Rows never
-move between partitions because the partition value is a function of the key.
+Parquet tables cannot ``MERGE``. Every write here goes to a folder of its own,
+and a table is whatever its newest published list names: the schema and the
+folders that hold live rows. The list is written beside the table and renamed
+into place after the data, so readers see all of a write or nothing of it. A
+write that was killed leaves files that no list names, and running it again
+starts afresh. An upsert rewrites only the partitions that its batch touches;
+rows never move between partitions because the partition value is a function
+of the key.
+
 The marker of a job is written last, so a stop between the table write and
 the marker write leaves the increment to be read again; upserts are
 idempotent, so the rerun ends as one clean run.
+
+One job at a time may write a table. Replaced folders stay for readers that
+still use them; remove those that no list names when no reader is left.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.functions.timeparse import ntz_lit
 from tarmac.operators.dedup import latest_per_key
@@ -36,12 +47,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+@dataclass(frozen=True)
+class Published:
+    """What a table holds after its ``number``-th write: its schema and its live folders, relative to the table."""
+
+    number: int
+    schema: StructType
+    folders: list[str]
 
 
 def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
@@ -81,7 +93,7 @@ def changed_rows(
 
 
 class TableStore:
-    """The tables of one warehouse, each a Parquet dataset under ``root``."""
+    """The tables of one warehouse, each a folder of Parquet files under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -92,20 +104,31 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        """Whether a write of the table has ever been completed."""
+        return self._published(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table as its last completed write left it; empty tables keep their schema."""
+        state = self._published(name)
+        if state is None:
+            raise LookupError(f"no table {name} in {self.root}")
+        if not state.folders:
+            return self.spark.createDataFrame([], state.schema)
+        reader = self.spark.read.schema(state.schema).option("basePath", self.path(name))
+        return reader.parquet(*[f"{self.path(name)}/{f}" for f in state.folders]).select(*state.schema.names)
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Create table ``name`` from ``df`` (only when it does not exist yet)."""
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(name))
+        if self.exists(name):
+            raise ValueError(f"table {name} exists in {self.root}")
+        self._publish(name, df.schema, self._write_folders(name, df, partition_by))
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        """Add rows to an unpartitioned table, which starts with them if there is none."""
+        state = self._published(name)
+        schema = state.schema if state else df.schema
+        added = self._write_folders(name, df.select(*schema.names), None)
+        self._publish(name, schema, (state.folders if state else []) + added)
 
     def upsert(
         self,
@@ -123,9 +146,12 @@ class TableStore:
         batch row that is newer under those columns, so batches may arrive in
         any order and a replayed batch changes nothing.
         """
-        if not self.exists(name):
+        state = self._published(name)
+        if state is None:
             self.write(name, batch, partition_by)
             return
+        # Computed once, for the partitions it touches, its keys and the merge.
+        batch = batch.select(*state.schema.names).checkpoint()
         target = self.read(name)
         if partition_by:
             touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
@@ -133,25 +159,64 @@ class TableStore:
                 return
             target = target.where(F.col(partition_by).isin(touched))
         if newest_by:
-            merged = latest_per_key(
-                target.unionByName(batch.select(*target.columns)), keys, [F.col(c).desc() for c in newest_by]
-            )
+            merged = latest_per_key(target.unionByName(batch), keys, [F.col(c).desc() for c in newest_by])
         else:
-            merged = replace_rows(target, batch.select(*target.columns), keys, null_safe)
-        merged = merged.checkpoint(eager=True)
-        writer = merged.write.mode("overwrite")
-        if partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-        writer.parquet(self.path(name))
+            merged = replace_rows(target, batch, keys, null_safe)
+        written = self._write_folders(name, merged, partition_by)
+        replaced = {f.split("/")[-1] for f in written}
+        kept = [f for f in state.folders if f.split("/")[-1] not in replaced] if partition_by else []
+        self._publish(name, state.schema, kept + written)
 
     def replace_where(self, name: str, predicate: Column, rows: DataFrame) -> None:
         """Delete the rows matching ``predicate`` and insert ``rows``; repeatable."""
-        if self.exists(name):
+        state = self._published(name)
+        if state is not None:
             kept = self.read(name).where(~F.coalesce(predicate, F.lit(False)))
-            merged = kept.unionByName(rows.select(*kept.columns)).checkpoint(eager=True)
-        else:
-            merged = rows
-        merged.write.mode("overwrite").parquet(self.path(name))
+            rows = kept.unionByName(rows.select(*kept.columns))
+        self._publish(name, rows.schema, self._write_folders(name, rows, None))
+
+    # ---- published lists ----------------------------------------------------
+
+    def _files(self, path: str):
+        """The file system of ``path`` (local, HDFS or an object store) and ``path`` as it names it."""
+        at = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), at
+
+    def _names(self, path: str) -> list[str]:
+        fs, at = self._files(path)
+        return sorted(f.getPath().getName() for f in fs.listStatus(at)) if fs.exists(at) else []
+
+    def _write_folders(self, name: str, df: DataFrame, partition_by: str | None) -> list[str]:
+        """Write ``df`` to a new folder of the table; returns the folders that hold its rows."""
+        folder = f"write=w{uuid.uuid4().hex}"
+        if not partition_by:
+            df.write.parquet(f"{self.path(name)}/{folder}")
+            return [folder]
+        df.write.partitionBy(partition_by).parquet(f"{self.path(name)}/{folder}")
+        return [f"{folder}/{p}" for p in self._names(f"{self.path(name)}/{folder}") if p.startswith(f"{partition_by}=")]
+
+    def _published(self, name: str) -> Published | None:
+        lists = [n for n in self._names(f"{self.path(name)}/_published") if n.endswith(".json")]
+        if not lists:
+            return None
+        fs, at = self._files(f"{self.path(name)}/_published/{lists[-1]}")
+        stream = fs.open(at)
+        try:
+            state = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return Published(int(lists[-1].removesuffix(".json")), StructType.fromJson(state["schema"]), state["folders"])
+
+    def _publish(self, name: str, schema: StructType, folders: list[str]) -> None:
+        """Make ``folders`` the table's live ones, in one step."""
+        state = self._published(name)
+        number = state.number + 1 if state else 1
+        fs, draft = self._files(f"{self.path(name)}/_published/{uuid.uuid4().hex}.draft")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps({"schema": schema.jsonValue(), "folders": folders}), "utf-8"))
+        stream.close()
+        if not fs.rename(draft, self._files(f"{self.path(name)}/_published/{number:012d}.json")[1]):
+            raise RuntimeError(f"another job has written table {name} in {self.root}")
 
     # ---- load markers -------------------------------------------------------
 
@@ -161,6 +226,10 @@ class TableStore:
             return None
         return self.read(MARKERS).where(F.col("job") == job).agg(F.max("loaded_ts")).first()[0]
 
+    def last_marker(self) -> dt.datetime | None:
+        """The largest marker of all jobs, or None before the first load."""
+        return self.read(MARKERS).agg(F.max("loaded_ts")).first()[0] if self.exists(MARKERS) else None
+
     def advance_marker(self, job: str, loaded_ts: dt.datetime | None) -> bool:
         """Append ``(job, loaded_ts)`` to the marker log; nothing when ``loaded_ts`` is None."""
         if loaded_ts is None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.store import TableStore
 
-ATTRIBUTION = "hw_authors"
+ATTRIBUTION = "attribution"
 
 
 def replace_attribution_row(store: TableStore, author: int, group_members: str) -> DataFrame:

@@ -37,7 +37,7 @@ from tarmac.plans.ingest import (
     weather_rows,
 )
 from tarmac.plans.flights import DETAIL_KEY, build_flights_frame, tail_problem, with_departure_times
-from tarmac.plans.mart import FACT_COLUMNS, FACT_KEY, departure_facts
+from tarmac.plans.mart import FACT_COLUMNS, FACT_KEY, departure_facts, sharing_fact_keys
 from tarmac.plans.staging import flight_rules, stage_flights_frame, stage_weather_frame
 from tarmac.plans.weather import airport_reports, station_code_map
 from tarmac.sources.schemas import FLIGHT_KEY, WEATHER_KEY
@@ -125,8 +125,8 @@ def run_ingest(store: TableStore, lines: DataFrame, run_ts: dt.datetime) -> Data
         lines = lines.join(store.read("ingested_files").select("file_name"), "file_name", "left_anti")
     flights = parse_flight_lines(lines).checkpoint(eager=True)
     weather = parse_weather_lines(lines).checkpoint(eager=True)
-    store.append("flight_landing", flight_landing_rows(flight_rows(flights, stamp)))
-    store.append("weather_landing", weather_landing_rows(weather_rows(weather, stamp)))
+    _append_new_files(store, "flight_landing", flight_landing_rows(flight_rows(flights, stamp)))
+    _append_new_files(store, "weather_landing", weather_landing_rows(weather_rows(weather, stamp)))
     rejects = flights.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).unionByName(
         weather.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     )
@@ -145,6 +145,13 @@ def run_ingest(store: TableStore, lines: DataFrame, run_ts: dt.datetime) -> Data
     return store.read("ingested_files").where(F.col("loaded_ts") == stamp)
 
 
+def _append_new_files(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Append the rows of files that the landing table lacks: a run that stopped before its counts may have added some."""
+    if store.exists(name):
+        rows = rows.join(store.read(name).select("source_file").distinct(), "source_file", "left_anti")
+    store.append(name, rows)
+
+
 # ---- staging --------------------------------------------------------------------
 
 
@@ -159,7 +166,7 @@ def run_stage_flights(ctx: RunContext) -> JobResult:
         month_partition(F.col("loaded_ts")).alias(PARTITION),
     )
     store.upsert("flight_landing_rejects", rejects, ["source_file", "source_line", "loaded_ts", "rule"], PARTITION)
-    batch = stage_flights_frame(inc, ctx.stamp).withColumn(PARTITION, month_partition(flight_day(F.col("flight_date"))))
+    batch = stage_flights_frame(inc, ctx.stamp, lineage=True).withColumn(PARTITION, month_partition(flight_day(F.col("flight_date"))))
     store.upsert("staging_flights", batch, FLIGHT_KEY, PARTITION)
     return finish(ctx, "stage_flights", ts1, ts2)
 
@@ -169,7 +176,7 @@ def run_stage_weather(ctx: RunContext) -> JobResult:
     inc, ts1, ts2 = increment(store, "stage_weather", ctx.weather_landing)
     if ts2 is None:
         return JobResult("stage_weather", None, None, False)
-    batch = stage_weather_frame(inc, ctx.stamp).withColumn(PARTITION, month_partition(F.col("local_datetime")))
+    batch = stage_weather_frame(inc, ctx.stamp, lineage=True).withColumn(PARTITION, month_partition(F.col("local_datetime")))
     store.upsert("staging_weather", batch, WEATHER_KEY, PARTITION)
     return finish(ctx, "stage_weather", ts1, ts2)
 
@@ -212,7 +219,7 @@ def run_build_flights(ctx: RunContext) -> JobResult:
         PARTITION, month_partition(F.col("flight_dep_scheduled_ts"))
     )
     business = [c for c in detail.columns if c not in ("loaded_ts", PARTITION)]
-    detail = _keep_changed(store, "flights", detail, business, list(DETAIL_KEY))
+    detail = _keep_changed(store, "flights", detail.checkpoint(), business, list(DETAIL_KEY))
     store.upsert("flights", detail, DETAIL_KEY, PARTITION)
     return finish(ctx, "build_flights", ts1, ts2)
 
@@ -284,11 +291,11 @@ def run_build_airport_weather(ctx: RunContext) -> JobResult:
         month_partition(F.col("local_datetime")).alias(PARTITION),
     )
     store.upsert("weather_detail_rejects", unknown, WEATHER_KEY, PARTITION)
-    reports = airport_reports(inc, ctx.airports).withColumn("loaded_ts", ctx.stamp)
+    reports = airport_reports(inc, ctx.airports).withColumn("loaded_ts", ctx.stamp).checkpoint()
     if store.exists("airport_weather"):
         stored = store.read("airport_weather")
         interval_key = ["airport_dk", "date_start"]
-        reports = changed_rows(reports, stored, [*interval_key, *HISTORY_VALUES], interval_key)
+        reports = changed_rows(reports, stored, [*interval_key, *HISTORY_VALUES], interval_key).checkpoint()
         history = repair_history(stored, reports)
         history = changed_rows(history, stored, [*interval_key, "date_end", *HISTORY_VALUES], interval_key)
         # Repaired intervals are restamped so the mart sees that their end moved.
@@ -328,10 +335,12 @@ def run_build_fact_departure(ctx: RunContext) -> JobResult:
         ),
         "airport_origin_dk", "flight_dep_scheduled_ts", "_c_airport", "_c_start", "_c_end",
     ).select(*flights.columns)
-    # Used twice (the join's time bounds and the join), so computed once and
-    # kept in the shared checkpoint folder.
+    # Used twice (for its months and its fact keys), so computed once and kept
+    # in the shared checkpoint folder.
     affected = changed_flights.unionByName(hit).dropDuplicates(list(DETAIL_KEY)).drop(PARTITION).checkpoint(eager=True)
-    facts = departure_facts(affected, history.drop(PARTITION)).withColumn("loaded_ts", ctx.stamp)
+    months = affected.select(month_partition(F.col("flight_dep_scheduled_ts"))).distinct().collect()
+    sharing = sharing_fact_keys(flights.where(F.col(PARTITION).isin([r[0] for r in months])).drop(PARTITION), affected)
+    facts = departure_facts(sharing, history.drop(PARTITION)).withColumn("loaded_ts", ctx.stamp)
     facts = facts.withColumn(PARTITION, month_partition(F.col("flight_scheduled_ts")))
     store.upsert("fact_departure", facts, FACT_KEY, PARTITION, null_safe=True)
     return finish(ctx, "build_fact_departure", ts1, ts2)

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import latest_per_key
-from tarmac.operators.keys import bounded_broadcast
 from tarmac.operators.temporal import interval_join, whole_minutes_between
 from tarmac.plans.flights import detail_flights, flight_day_range
 from tarmac.plans.weather import weather_history
@@ -88,6 +87,22 @@ def departure_facts(
     return winners.select(*cols)
 
 
+def sharing_fact_keys(flights: DataFrame, affected: DataFrame) -> DataFrame:
+    """The rows of ``flights`` whose fact key a row of ``affected`` has too, itself included.
+
+    Flights to different unknown destinations share a fact key. All of them
+    must take part when one is recomputed, or the wrong one may win.
+    """
+    names = dict(zip(FACT_KEY, (
+        "flight_dep_scheduled_ts", "flight_number_reporting_airline", "airport_origin_dk", "airport_dest_dk"
+    )))
+    wanted = affected.where(F.col("airport_origin_dk").isNotNull()).select(
+        *[F.col(c).alias(f"_{k}") for k, c in names.items()]
+    ).distinct()
+    same = [flights[c].eqNullSafe(wanted[f"_{k}"]) for k, c in names.items()]
+    return flights.join(wanted, same, "left_semi")
+
+
 def fact_departures(spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None, keep_match: bool = False) -> DataFrame:
     """Departure facts computed from the landings and the airport dimension."""
     return departure_facts(
@@ -128,7 +143,7 @@ def unmatched_departures(spark: SparkSession, base_dir: str) -> DataFrame:
     matched = match_origin_weather(flights, history, ts_range=flight_day_range(spark, base_dir), how="left")
     firsts = history.groupBy(F.col("airport_dk").alias("_first_airport")).agg(F.min("date_start").alias("_first"))
     missing = matched.where(F.col("_w_start").isNull()).join(
-        bounded_broadcast(firsts), F.col("airport_origin_dk") == F.col("_first_airport"), "left"
+        firsts, F.col("airport_origin_dk") == F.col("_first_airport"), "left"
     )
     reason = (
         F.when(F.col("airport_origin_dk").isNull(), F.lit("unknown_origin"))

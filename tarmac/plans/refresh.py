@@ -79,8 +79,8 @@ def seed_state_at(ctx: RunContext, marker: dt.datetime) -> None:
     stamp = ntz_lit(marker - dt.timedelta(seconds=1))
     old_f = ctx.flight_landing.where(F.col("loaded_ts") < ntz_lit(marker))
     old_w = ctx.weather_landing.where(F.col("loaded_ts") < ntz_lit(marker))
-    staged_f = stage_flights_frame(old_f, stamp).withColumn(PARTITION, month_partition(flight_day(F.col("flight_date"))))
-    staged_w = stage_weather_frame(old_w, stamp).withColumn(PARTITION, month_partition(F.col("local_datetime")))
+    staged_f = stage_flights_frame(old_f, stamp, lineage=True).withColumn(PARTITION, month_partition(flight_day(F.col("flight_date"))))
+    staged_w = stage_weather_frame(old_w, stamp, lineage=True).withColumn(PARTITION, month_partition(F.col("local_datetime")))
     flights = build_flights_frame(staged_f.drop(PARTITION), ctx.airports, stamp)
     history = build_airport_weather_frame(staged_w.drop(PARTITION), ctx.airports, stamp)
     facts = departure_facts(flights, history).withColumn(PARTITION, month_partition(F.col("flight_scheduled_ts")))
@@ -124,7 +124,7 @@ def restart_stage_flights(
     ctx.store.seed_markers(read_table(spark, base_dir, "load_markers"))
     if marker is not None:
         old = ctx.flight_landing.where(F.col("loaded_ts") < ntz_lit(marker))
-        seeded = stage_flights_frame(old, ntz_lit(marker - dt.timedelta(seconds=1)))
+        seeded = stage_flights_frame(old, ntz_lit(marker - dt.timedelta(seconds=1)), lineage=True)
         ctx.store.write("staging_flights", seeded.withColumn(PARTITION, month_partition(flight_day(F.col("flight_date")))), PARTITION)
     ctx.stop_before_marker = {"stage_flights"}
     try:

@@ -25,7 +25,6 @@ from tarmac.operators.contracts import (
     rule_counts,
 )
 from tarmac.operators.dedup import latest_per_key
-from tarmac.operators.keys import bounded_broadcast
 from tarmac.plans.common import before, marker_of, newest_first, run_time, since
 from tarmac.sources.schemas import (
     FLIGHT_KEY,
@@ -39,6 +38,9 @@ from tarmac.sources.tables import read_table
 # Cancellation reasons a staged flight may carry (a null code passes).
 CANCELLATION_CODES = ("A", "B", "C", "D")
 
+# Where a delivered row comes from.
+LINEAGE = ("source_file", "source_line")
+
 
 def flight_rules() -> list[Rule]:
     """The eight staging rules of a flight landing row."""
@@ -69,7 +71,7 @@ def weather_staging_rules() -> list[Rule]:
 
 def weather_rules_with_stations(landing: DataFrame, airports: DataFrame) -> tuple[DataFrame, list[Rule]]:
     """All five weather rules; adds a station-known flag to ``landing`` for ``unknown_station``."""
-    stations = bounded_broadcast(
+    stations = (
         airports.where(F.col("icao_code").isNotNull()).select(F.col("icao_code").alias("_station")).distinct()
     )
     flagged = landing.join(stations, landing["icao_code"] == stations["_station"], "left")
@@ -81,7 +83,8 @@ def weather_rules_with_stations(landing: DataFrame, airports: DataFrame) -> tupl
 
 
 def stage_flights_frame(
-    landing: DataFrame, run_ts: Column, batch_cols: tuple[str, ...] = (), carry_times: bool = False
+    landing: DataFrame, run_ts: Column, batch_cols: tuple[str, ...] = (), carry_times: bool = False,
+    lineage: bool = False,
 ) -> DataFrame:
     """Latest valid row per flight staging key, with ``source_loaded_ts`` and ``loaded_ts = run_ts``.
 
@@ -89,7 +92,8 @@ def stage_flights_frame(
     ``carry_times`` reads the flight date and clock once per landing row and
     carries them as ``_day`` and ``_clock`` for the detail build. Parsed
     there, they are plain columns above the deduplication, so filters on
-    them are not pushed below it and re-parsed inside the scan.
+    them are not pushed below it and re-parsed inside the scan. ``lineage``
+    keeps the file and line, by which later loads are told from earlier ones.
     """
     valid = landing.where(passes_all(flight_rules()))
     carried: list[str] = []
@@ -102,17 +106,22 @@ def stage_flights_frame(
         F.col("loaded_ts").alias("source_loaded_ts"),
         run_ts.alias("loaded_ts"),
         *carried,
+        *(LINEAGE if lineage else ()),
     )
 
 
-def stage_weather_frame(landing: DataFrame, run_ts: Column) -> DataFrame:
-    """Latest kept row per weather staging key, with ``source_loaded_ts`` and ``loaded_ts = run_ts``."""
+def stage_weather_frame(landing: DataFrame, run_ts: Column, lineage: bool = False) -> DataFrame:
+    """Latest kept row per weather staging key, with ``source_loaded_ts`` and ``loaded_ts = run_ts``.
+
+    ``lineage`` keeps the file and line.
+    """
     kept = landing.where(passes_all(weather_staging_rules()))
     latest = latest_per_key(kept, WEATHER_KEY, newest_first(WEATHER_LANDING_COLUMNS))
     return latest.select(
         *WEATHER_LANDING_COLUMNS,
         F.col("loaded_ts").alias("source_loaded_ts"),
         run_ts.alias("loaded_ts"),
+        *(LINEAGE if lineage else ()),
     )
 
 
