@@ -121,6 +121,10 @@ class TableStore:
         """Create table ``name`` from ``df`` (only when it does not exist yet)."""
         if self.exists(name):
             raise ValueError(f"table {name} exists in {self.root}")
+        self.replace(name, df, partition_by)
+
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Make ``df`` the whole table; it may be computed from the table itself."""
         self._publish(name, df.schema, self._write_folders(name, df, partition_by))
 
     def append(self, name: str, df: DataFrame) -> None:

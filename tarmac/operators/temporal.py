@@ -5,11 +5,11 @@ Both operators avoid putting a whole key's history into one task:
 * ``next_start`` computes ``lead(start)`` per key and calendar day, then
   patches the last row of each day from a small per-day summary, so a
   station that reports far more often than the others is still split by day.
-* ``interval_join`` copies each interval into the fixed-width time buckets it
-  overlaps (clipped to the probe side's time range) and equi-joins on
-  ``(key, bucket)``. Intervals of a key never overlap, so each probe row is
-  compared with the one or two intervals of its bucket: the join stays linear
-  and AQE can split a hot ``(key, bucket)``.
+* ``interval_join`` puts each interval into the fixed-width time bucket in which
+  it starts, and the one in force at the start of a bucket also into that bucket,
+  if probe rows ask for it. It then equi-joins on ``(key, bucket)``. However long
+  intervals last, there are no more copies than buckets asked for, and AQE can
+  split a hot ``(key, bucket)``.
 """
 
 from __future__ import annotations
@@ -69,33 +69,33 @@ def interval_join(
     key: str,
     start: str,
     end: str,
-    ts_range: tuple[Column, Column] | None = None,
+    asked: DataFrame | None = None,
     how: str = "inner",
     bucket_hours: int = 1,
 ) -> DataFrame:
     """Join each probe row to the interval of the same key with ``start <= ts < end``.
 
-    ``history`` columns must not clash with ``probe`` columns. ``ts_range``
-    bounds the probe timestamps (two ``timestamp_ntz`` columns, typically
-    scalar subqueries); it clips open and long intervals so they are copied
-    only into buckets that can hold probe rows. By default it is computed from
-    ``probe``. ``how`` is ``inner`` or ``left``.
+    ``history`` columns must not clash with ``probe`` columns, and intervals
+    of a key must not overlap. ``asked`` has the probe's key and time columns
+    and covers at least its rows; give it where that is cheaper to compute
+    than ``probe``, which is read twice otherwise. ``how`` is ``inner`` or ``left``.
     """
-    if ts_range is None:
-        bounds = probe.agg(F.min(probe_ts).alias("lo"), F.max(probe_ts).alias("hi"))
-        ts_range = (bounds.select("lo").scalar(), bounds.select("hi").scalar())
-    lo = bucket_index(ts_range[0], bucket_hours)
-    hi = bucket_index(ts_range[1], bucket_hours)
-    first = F.greatest(bucket_index(F.col(start), bucket_hours), lo)
-    last = F.least(bucket_index(F.col(end), bucket_hours), hi)
-    copies = (
-        history.where(F.col(start) < F.col(end))
-        .withColumn("_first", first)
-        .withColumn("_last", last)
-        .where(F.col("_first") <= F.col("_last"))
-        .withColumn("_hb", F.explode(F.sequence(F.col("_first"), F.col("_last"))))
-        .drop("_first", "_last")
+    wanted = (probe if asked is None else asked).select(
+        F.col(probe_key).alias("_key"), bucket_index(F.col(probe_ts), bucket_hours).alias("_hb")
+    ).distinct()
+    started = history.where(F.col(start) < F.col(end)).withColumn("_hb", bucket_index(F.col(start), bucket_hours))
+    lasts = started.groupBy(F.col(key).alias("_key"), "_hb").agg(
+        F.max_by(F.struct(*history.columns), start).alias("_last")
     )
+    earlier = Window.partitionBy("_key").orderBy("_hb").rangeBetween(Window.unboundedPreceding, -1)
+    carried = (
+        lasts.unionByName(wanted.withColumn("_wanted", F.lit(True)), allowMissingColumns=True)
+        .withColumn("_before", F.last("_last", ignorenulls=True).over(earlier))
+        .where(F.col("_wanted") & F.col("_before").isNotNull())
+        .select("_before.*", "_hb")
+        .where(bucket_index(F.col(end), bucket_hours) >= F.col("_hb"))
+    )
+    copies = started.unionByName(carried)
     probe_b = probe.withColumn("_pb", bucket_index(F.col(probe_ts), bucket_hours))
     if how == "left":
         # Probe rows without a key or time cannot match; they skip the join
@@ -141,7 +141,7 @@ def asof_join(
     probe_ts: str,
     key: str,
     ts: str,
-    ts_range: tuple[Column, Column] | None = None,
+    asked: DataFrame | None = None,
     how: str = "left",
     bucket_hours: int = 1,
 ) -> DataFrame:
@@ -155,6 +155,6 @@ def asof_join(
     """
     intervals = validity_intervals(observations, key, ts, "_asof_end")
     return interval_join(
-        probe, intervals, probe_key, probe_ts, key, ts, "_asof_end", ts_range=ts_range, how=how,
+        probe, intervals, probe_key, probe_ts, key, ts, "_asof_end", asked=asked, how=how,
         bucket_hours=bucket_hours,
     ).drop("_asof_end")

@@ -123,16 +123,16 @@ def detail_flights(spark: SparkSession, base_dir: str, run_ts: dt.datetime | Non
     )
 
 
-def flight_day_range(spark: SparkSession, base_dir: str) -> tuple[Column, Column]:
-    """Bounds of every scheduled departure the landing can produce, as scalar columns.
+def possible_departures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Origin keys and scheduled times of all delivered flights, rejected and replaced ones included.
 
-    From local midnight of the earliest readable flight date to the midnight
-    after the latest one (a ``2400`` clock). Reads one column of the landing.
+    Weather joins learn from it which hours they are asked for. Reads three columns of the landing.
     """
-    days = read_table(spark, base_dir, "flight_landing").select(flight_day(F.col("flight_date")).alias("d"))
-    lo = days.agg(F.min("d")).scalar().cast("timestamp_ntz")
-    hi = F.date_add(days.agg(F.max("d")).scalar(), 1).cast("timestamp_ntz")
-    return lo, hi
+    landing = read_table(spark, base_dir, "flight_landing").select(
+        "origin", scheduled_ts(flight_day("flight_date"), hhmm_minutes("crs_dep_time")).alias("flight_dep_scheduled_ts")
+    )
+    codes = airport_code_map(read_table(spark, base_dir, "airports"))
+    return lookup_key(landing, codes, "origin", "airport_origin_dk", "airport_dk").drop("origin")
 
 
 # ---- queries -----------------------------------------------------------------

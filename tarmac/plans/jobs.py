@@ -15,8 +15,8 @@ delivered CSV lines into the landing tables before them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,10 @@ class StoppedBeforeMarker(RuntimeError):
 
 @dataclass
 class RunContext:
-    """One refresh: the warehouse, its inputs, the run's load stamp and optional deliberate stops."""
+    """One refresh: the warehouse, its inputs, the run's load stamp and optional deliberate stops.
+
+    With ``rebuild``, the detail and mart jobs read all of their input and replace their tables.
+    """
 
     store: TableStore
     flight_landing: DataFrame
@@ -60,11 +63,19 @@ class RunContext:
     airports: DataFrame
     run_ts: dt.datetime
     stop_before_marker: set[str] = field(default_factory=set)
+    rebuild: bool = False
 
     @property
     def stamp(self) -> Column:
         return ntz_lit(self.run_ts)
 
+    def save(self, name: str, batch: DataFrame, keys: Sequence[str], null_safe: bool = False) -> None:
+        """Upsert ``batch`` by event month, or make it the whole table in a rebuild."""
+        if self.rebuild:
+            self.store.replace(name, batch, PARTITION)
+        else:
+            self.store.upsert(name, batch, keys, PARTITION, null_safe=null_safe)
+
 
 @dataclass
 class JobResult:
@@ -79,9 +90,11 @@ def month_partition(ts: Column) -> Column:
     return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("none"))
 
 
-def increment(store: TableStore, job: str, source: DataFrame) -> tuple[DataFrame, dt.datetime | None, dt.datetime | None]:
-    """Rows of ``source`` since the job's marker, bounded by literal load times, and those bounds."""
-    marker = store.marker(job)
+def increment(
+    store: TableStore, job: str, source: DataFrame, everything: bool = False
+) -> tuple[DataFrame, dt.datetime | None, dt.datetime | None]:
+    """Rows of ``source`` since the job's marker (or all), bounded by literal load times, and those bounds."""
+    marker = None if everything else store.marker(job)
     rows = source if marker is None else source.where(F.col("loaded_ts") >= ntz_lit(marker))
     ts1, ts2 = rows.agg(F.min("loaded_ts"), F.max("loaded_ts")).first()
     if ts2 is None:
@@ -203,7 +216,7 @@ def _register(store: TableStore, name: str, batch: DataFrame, keys, registry_key
 
 def run_build_flights(ctx: RunContext) -> JobResult:
     store = ctx.store
-    inc, ts1, ts2 = increment(store, "build_flights", store.read("staging_flights"))
+    inc, ts1, ts2 = increment(store, "build_flights", store.read("staging_flights"), ctx.rebuild)
     if ts2 is None:
         return JobResult("build_flights", None, None, False)
     _register(store, "flight_key_registry", inc, FLIGHT_KEY, FLIGHT_KEY, "flights", ctx.stamp)
@@ -214,13 +227,14 @@ def run_build_flights(ctx: RunContext) -> JobResult:
         ctx.stamp.alias("loaded_ts"),
         month_partition(flight_day(F.col("flight_date"))).alias(PARTITION),
     )
-    store.upsert("flight_detail_rejects", quarantine, FLIGHT_KEY, PARTITION)
+    ctx.save("flight_detail_rejects", quarantine, FLIGHT_KEY)
     detail = build_flights_frame(inc, ctx.airports, ctx.stamp).withColumn(
         PARTITION, month_partition(F.col("flight_dep_scheduled_ts"))
     )
     business = [c for c in detail.columns if c not in ("loaded_ts", PARTITION)]
-    detail = _keep_changed(store, "flights", detail.checkpoint(), business, list(DETAIL_KEY))
-    store.upsert("flights", detail, DETAIL_KEY, PARTITION)
+    if not ctx.rebuild:
+        detail = _keep_changed(store, "flights", detail.checkpoint(), business, list(DETAIL_KEY))
+    ctx.save("flights", detail, DETAIL_KEY)
     return finish(ctx, "build_flights", ts1, ts2)
 
 
@@ -281,7 +295,7 @@ def _latest_before(stored: DataFrame, lows: DataFrame) -> DataFrame:
 
 def run_build_airport_weather(ctx: RunContext) -> JobResult:
     store = ctx.store
-    inc, ts1, ts2 = increment(store, "build_airport_weather", store.read("staging_weather"))
+    inc, ts1, ts2 = increment(store, "build_airport_weather", store.read("staging_weather"), ctx.rebuild)
     if ts2 is None:
         return JobResult("build_airport_weather", None, None, False)
     _register(store, "weather_key_registry", inc, WEATHER_KEY, ["icao_code", "local_time"], "weather", ctx.stamp)
@@ -290,9 +304,9 @@ def run_build_airport_weather(ctx: RunContext) -> JobResult:
         *WEATHER_KEY, F.lit("unknown_station").alias("reason"), ctx.stamp.alias("loaded_ts"),
         month_partition(F.col("local_datetime")).alias(PARTITION),
     )
-    store.upsert("weather_detail_rejects", unknown, WEATHER_KEY, PARTITION)
+    ctx.save("weather_detail_rejects", unknown, WEATHER_KEY)
     reports = airport_reports(inc, ctx.airports).withColumn("loaded_ts", ctx.stamp).checkpoint()
-    if store.exists("airport_weather"):
+    if store.exists("airport_weather") and not ctx.rebuild:
         stored = store.read("airport_weather")
         interval_key = ["airport_dk", "date_start"]
         reports = changed_rows(reports, stored, [*interval_key, *HISTORY_VALUES], interval_key).checkpoint()
@@ -303,7 +317,7 @@ def run_build_airport_weather(ctx: RunContext) -> JobResult:
     else:
         history = validity_intervals(reports, "airport_dk", "date_start")
     history = history.withColumn(PARTITION, month_partition(F.col("date_start")))
-    store.upsert("airport_weather", history, ["airport_dk", "date_start"], PARTITION)
+    ctx.save("airport_weather", history, ["airport_dk", "date_start"])
     return finish(ctx, "build_airport_weather", ts1, ts2)
 
 
@@ -313,7 +327,7 @@ def run_build_airport_weather(ctx: RunContext) -> JobResult:
 def run_build_fact_departure(ctx: RunContext) -> JobResult:
     """Recompute the facts of flights that changed, or whose origin interval changed, since the marker."""
     store = ctx.store
-    marker = store.marker("build_fact_departure")
+    marker = None if ctx.rebuild else store.marker("build_fact_departure")
     flights = store.read("flights")
     history = store.read("airport_weather")
     since = (lambda df: df) if marker is None else (lambda df: df.where(F.col("loaded_ts") >= ntz_lit(marker)))
@@ -323,6 +337,15 @@ def run_build_fact_departure(ctx: RunContext) -> JobResult:
     ts1, ts2 = bounds.agg(F.min("loaded_ts"), F.max("loaded_ts")).first()
     if ts2 is None:
         return JobResult("build_fact_departure", None, None, False)
+    affected = flights if marker is None else _affected(flights, changed_flights, changed_intervals)
+    facts = departure_facts(affected.drop(PARTITION), history.drop(PARTITION)).withColumn("loaded_ts", ctx.stamp)
+    facts = facts.withColumn(PARTITION, month_partition(F.col("flight_scheduled_ts")))
+    ctx.save("fact_departure", facts, FACT_KEY, null_safe=True)
+    return finish(ctx, "build_fact_departure", ts1, ts2)
+
+
+def _affected(flights: DataFrame, changed_flights: DataFrame, changed_intervals: DataFrame) -> DataFrame:
+    """Changed flights, those under a changed interval, and all that share a fact key with one of them."""
     # Flights under a changed interval depart at or after its start, so only
     # the event months from the earliest changed start on are read.
     earliest = changed_intervals.agg(F.min("date_start")).first()[0]
@@ -339,11 +362,7 @@ def run_build_fact_departure(ctx: RunContext) -> JobResult:
     # in the shared checkpoint folder.
     affected = changed_flights.unionByName(hit).dropDuplicates(list(DETAIL_KEY)).drop(PARTITION).checkpoint(eager=True)
     months = affected.select(month_partition(F.col("flight_dep_scheduled_ts"))).distinct().collect()
-    sharing = sharing_fact_keys(flights.where(F.col(PARTITION).isin([r[0] for r in months])).drop(PARTITION), affected)
-    facts = departure_facts(sharing, history.drop(PARTITION)).withColumn("loaded_ts", ctx.stamp)
-    facts = facts.withColumn(PARTITION, month_partition(F.col("flight_scheduled_ts")))
-    store.upsert("fact_departure", facts, FACT_KEY, PARTITION, null_safe=True)
-    return finish(ctx, "build_fact_departure", ts1, ts2)
+    return sharing_fact_keys(flights.where(F.col(PARTITION).isin([r[0] for r in months])), affected)
 
 
 JOBS: dict[str, Callable[[RunContext], JobResult]] = {
@@ -360,5 +379,14 @@ def refresh(ctx: RunContext, jobs: tuple[str, ...] = JOB_ORDER) -> list[JobResul
     return [JOBS[job](ctx) for job in jobs]
 
 
+def rebuild(ctx: RunContext) -> list[JobResult]:
+    """Compute flights, weather history and facts anew from all staged rows, as a changed airport dimension needs.
+
+    Rows that no longer arise, such as facts under a replaced airport key, go.
+    A run that was stopped must be run again before the next refresh.
+    """
+    return refresh(replace(ctx, rebuild=True), JOB_ORDER[2:])
+
+
 def fact_table(store: TableStore) -> DataFrame:
     return store.read("fact_departure").select(*FACT_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import latest_per_key
 from tarmac.operators.temporal import interval_join, whole_minutes_between
-from tarmac.plans.flights import detail_flights, flight_day_range
+from tarmac.plans.flights import detail_flights, possible_departures
 from tarmac.plans.weather import weather_history
 
 # Attribution written on every fact row.
@@ -41,7 +41,7 @@ def _history_side(history: DataFrame) -> DataFrame:
 def match_origin_weather(
     flights: DataFrame,
     history: DataFrame,
-    ts_range: tuple[Column, Column] | None = None,
+    asked: DataFrame | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Flights joined to the origin interval covering the scheduled departure.
@@ -52,14 +52,14 @@ def match_origin_weather(
     probe = flights if how == "left" else flights.where(F.col("airport_origin_dk").isNotNull())
     return interval_join(
         probe, _history_side(history), "airport_origin_dk", "flight_dep_scheduled_ts",
-        "_w_airport", "_w_start", "_w_end", ts_range=ts_range, how=how,
+        "_w_airport", "_w_start", "_w_end", asked=asked, how=how,
     )
 
 
 def departure_facts(
     flights: DataFrame,
     history: DataFrame,
-    ts_range: tuple[Column, Column] | None = None,
+    asked: DataFrame | None = None,
     keep_match: bool = False,
 ) -> DataFrame:
     """Fact rows: one per fact key; a null destination key is part of the key.
@@ -67,7 +67,7 @@ def departure_facts(
     When two flights share a fact key, the one with the greater destination
     code wins. ``keep_match`` keeps the matched interval start as ``_w_start``.
     """
-    matched = match_origin_weather(flights, history, ts_range)
+    matched = match_origin_weather(flights, history, asked)
     facts = matched.select(
         "airport_origin_dk",
         F.col("airport_dest_dk").alias("airport_destination_dk"),
@@ -108,7 +108,7 @@ def fact_departures(spark: SparkSession, base_dir: str, run_ts: dt.datetime | No
     return departure_facts(
         detail_flights(spark, base_dir, run_ts),
         weather_history(spark, base_dir, run_ts),
-        ts_range=flight_day_range(spark, base_dir),
+        asked=possible_departures(spark, base_dir),
         keep_match=keep_match,
     )
 
@@ -125,7 +125,7 @@ def departure_weather_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every detail flight with the latest origin report at or before departure, and its age."""
     matched = match_origin_weather(
         detail_flights(spark, base_dir), weather_history(spark, base_dir),
-        ts_range=flight_day_range(spark, base_dir), how="left",
+        asked=possible_departures(spark, base_dir), how="left",
     )
     return matched.select(
         "flight_dep_scheduled_ts", "flight_number_reporting_airline", "origin_code", "dest_code",
@@ -140,7 +140,7 @@ def unmatched_departures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Detail flights without a fact row, and why."""
     flights = detail_flights(spark, base_dir)
     history = weather_history(spark, base_dir)
-    matched = match_origin_weather(flights, history, ts_range=flight_day_range(spark, base_dir), how="left")
+    matched = match_origin_weather(flights, history, asked=possible_departures(spark, base_dir), how="left")
     firsts = history.groupBy(F.col("airport_dk").alias("_first_airport")).agg(F.min("date_start").alias("_first"))
     missing = matched.where(F.col("_w_start").isNull()).join(
         firsts, F.col("airport_origin_dk") == F.col("_first_airport"), "left"

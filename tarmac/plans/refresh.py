@@ -23,11 +23,12 @@ from tarmac.plans.jobs import (
     StoppedBeforeMarker,
     fact_table,
     month_partition,
+    rebuild,
     refresh,
     run_build_fact_departure,
     run_stage_flights,
 )
-from tarmac.plans.mart import departure_facts
+from tarmac.plans.mart import FACT_COLUMNS, FACT_KEY, departure_facts
 from tarmac.plans.staging import INCREMENT_FLIGHT_COLUMNS, stage_flights_frame, stage_weather_frame
 from tarmac.plans.weather import build_airport_weather_frame
 from tarmac.operators.dedup import latest_per_key
@@ -42,6 +43,11 @@ RESTART_FACT_COLUMNS = (
     "t", "author", "loaded_ts",
 )
 
+CHANGED_FACT_COLUMNS = (
+    "airport_origin_dk", "airport_destination_dk", "flight_scheduled_ts", "flight_number", "weather_type_dk",
+    "t", "max_gws", "w_speed", "tail_number", "airline", "dep_delay_min", "cancelled",
+)
+
 
 def fresh_store(spark: SparkSession, warehouse_root: str | None = None) -> TableStore:
     """A new, empty warehouse folder."""
@@ -110,6 +116,40 @@ def refresh_all_layers(
     return fact_table(ctx.store).select(*REFRESH_COLUMNS)
 
 
+def change_airports(
+    spark: SparkSession, base_dir: str, before: DataFrame, after: DataFrame, warehouse_root: str | None = None
+) -> DataFrame:
+    """Facts that change when a warehouse loaded with the airports ``before`` is rebuilt with those ``after``."""
+    ctx = context(spark, base_dir, fresh_store(spark, warehouse_root), None)
+    ctx.airports = before
+    refresh(ctx)
+    return rebuild_with(ctx, after)
+
+
+def rebuild_with(ctx: RunContext, airports: DataFrame) -> DataFrame:
+    """Rebuild the warehouse with a changed airport dimension; returns the changed facts.
+
+    Each has an ``action``: ``added``, ``removed`` (with its last values) or ``updated``.
+    """
+    old = fact_table(ctx.store)
+    ctx.airports, ctx.run_ts = airports, ctx.run_ts + dt.timedelta(seconds=1)
+    rebuild(ctx)
+    return changed_facts(old, fact_table(ctx.store))
+
+
+def changed_facts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Fact keys that ``old`` and ``new`` don't hold alike, load times aside."""
+    old = old.select(*[F.col(c).alias(f"_o_{c}") for c in FACT_COLUMNS])
+    keys = [new[k].eqNullSafe(old[f"_o_{k}"]) for k in FACT_KEY]
+    gone, fresh = F.col("flight_scheduled_ts").isNull(), F.col("_o_flight_scheduled_ts").isNull()
+    values = [c for c in FACT_COLUMNS if c not in (*FACT_KEY, "loaded_ts")]
+    differs = ~F.struct(*values).eqNullSafe(F.struct(*[F.col(f"_o_{c}").alias(c) for c in values]))
+    action = F.when(gone, "removed").when(fresh, "added").when(differs, "updated")
+    return new.join(old, keys, "full").withColumn("action", action).where(F.col("action").isNotNull()).select(
+        "action", *[F.when(gone, F.col(f"_o_{c}")).otherwise(F.col(c)).alias(c) for c in CHANGED_FACT_COLUMNS]
+    )
+
+
 def restart_stage_flights(
     spark: SparkSession, base_dir: str, run_ts: dt.datetime | None = None, warehouse_root: str | None = None
 ) -> DataFrame:

@@ -44,6 +44,20 @@ def test_rerun_changes_nothing_and_empty_increment_keeps_markers(spark, small_di
     assert not empty.exists("load_markers")
 
 
+def test_rebuild_moves_facts_to_registered_airports(spark, small_dir):
+    ctx = refresh.context(spark, small_dir, refresh.fresh_store(spark), None)
+    airports = ctx.airports
+    first = airports.groupBy("iata_code").agg(F.min("airport_dk").alias("airport_dk")).select("airport_dk")
+    ctx.airports = airports.join(first, "airport_dk", "left_semi")
+    run_refresh(ctx)
+    changed = refresh.rebuild_with(ctx, airports).collect()
+    assert {"added", "removed"} <= {r.action for r in changed}
+    facts = ctx.store.read("fact_departure")
+    full = mart.build_fact_departure(spark, small_dir)
+    _same(facts.select(*full.columns), full)
+    assert refresh.rebuild_with(ctx, airports).count() == 0
+
+
 def test_restart_stage_flights_is_one_clean_run(spark, small_dir):
     _same(refresh.restart_stage_flights(spark, small_dir), staging.stage_flights_increment(spark, small_dir))
 

@@ -63,6 +63,20 @@ def test_interval_join_matches_brute_force(spark):
     assert left.count() == len(probes)
 
 
+def test_interval_join_copies_do_not_grow_with_time(spark):
+    day = dt.datetime
+    h = spark.createDataFrame(
+        [(k, day(2024, 1, 1), OPEN_END, k) for k in range(1000)], "k int, s timestamp_ntz, e timestamp_ntz, w int"
+    )
+    p = spark.createDataFrame([(5, day(2024, 1, 2)), (5, day(2924, 1, 1)), (None, day(2024, 1, 2)), (5, None)], "a int, ts timestamp_ntz")
+    got = interval_join(p, h, "a", "ts", "k", "s", "e", how="left")
+    assert sorted((str(r.a), str(r.ts), r.w) for r in got.collect() if r.w is not None) == [
+        ("5", "2024-01-02 00:00:00", 5), ("5", "2924-01-01 00:00:00", 5)
+    ]
+    assert got.count() == 4
+    assert "Generate" not in got._jdf.queryExecution().toString()
+
+
 def test_surrogate_keys_unique_dense_and_repeatable(spark):
     keys = spark.createDataFrame([(f"k{i}", i % 7) for i in range(500)], "a string, b int")
     one = {(r.a, r.b): r.dwh_id for r in assign_surrogate_keys(keys, ["a", "b"], 1000, buckets=16).collect()}
