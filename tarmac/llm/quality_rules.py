@@ -19,10 +19,10 @@ SYMBOLS = r"[^#*$%&|<>]+"
 SPACES = " \t\n\x0b\f\r"
 #: Any mark that the two rules on marks count; most lines hold none and are spared the counting.
 MARK = r"[#*$%&<>|»›•·]|!!"
-#: A word that ends in marks prose doesn't end in, such as `word###` or `WORD!!`.
-MARKED_WORD = r"(?:[#*$%&<>]|!!)(?=[\x20\x09-\x0D]|$)"
-#: Separators of link bars: a mark standing alone between words.
-SEPARATOR = r"(?<=[\x20\x09-\x0D])[|»›>•·](?=[\x20\x09-\x0D])"
+#: A word that ends in marks prose doesn't end in, such as `word###` or `WORD!!`. Marks alone, as before a heading or a list item, are no word.
+MARKED_WORD = r"[^\x20\x09-\x0D#*$%&<>!][#*$%&<>!]*(?:[#*$%&<>]|!!)(?=[\x20\x09-\x0D]|$)"
+#: Separators of link bars: a mark standing alone between words. One that only white space or quote signs precede begins an item or a quote.
+SEPARATOR = r"(?<=[^\x20\x09-\x0D>][\x20\x09-\x0D]{1,20})[|»›>•·](?=[\x20\x09-\x0D])"
 BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|released under the|licensed under the|privacy policy|terms of (?:use|service)"
     r"|cookie policy|accept (?:all )?cookies|enable javascript|skip to (?:main )?content|subscribe to our newsletter)\b"
