@@ -12,7 +12,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Texts are compressed in stretches of so many bytes, so that the dictionary counts throughout a long text.
@@ -21,19 +21,20 @@ LEVEL = 3
 
 
 def language_samples(docs: DataFrame, lang: str = "lang", text: str = "text", texts: int = 100, chars: int = 2000) -> dict[str, bytes]:
-    """Raw content for each language's dictionary, from about `texts` random documents of `chars` characters at most.
+    """Raw content for each language's dictionary, from `texts` different documents (all if there are fewer), `chars` characters of each.
 
-    That sample bounds what the driver gets, at any size of the corpus. Rows with a null
-    language or text are passed over.
+    The documents, and where in them the characters start, are picked by hash, so copies of a text
+    count once. That sample bounds what the driver gets, at any size of the corpus. Rows with a
+    null language or text are passed over.
     """
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    counts = known.groupBy("lang").count().collect()
-    if not counts:
-        return {}
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, texts / r["count"]))])
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    rows = known.where(chance < share[F.col("lang")]).select("lang", F.left("text", F.lit(chars)).alias("text")).collect()
-    samples: dict[str, list[str]] = {r["lang"]: [] for r in counts}
+    known = known.withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    picked = known.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= texts).drop("place")
+    start = F.pmod("hash", F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
+    pieces = known.join(F.broadcast(picked), ["lang", "hash"]).select("lang", "hash", F.col("text").substr(start.cast("int"), F.lit(chars)).alias("text"))
+    rows = pieces.dropDuplicates(["lang", "hash"]).select("lang", "text").collect()
+    samples: dict[str, list[str]] = {r["lang"]: [] for r in rows}
     for r in sorted(rows):
         samples[r["lang"]].append(_plain(r["text"]))
     return {name: " ".join(parts).encode() for name, parts in samples.items()}
