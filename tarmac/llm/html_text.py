@@ -43,7 +43,8 @@ class _Sink:
 
     def write(self, text: str) -> None:
         if self.parts and self.due:
-            self.parts.append("\n" * self.due)
+            there = len(self.parts[-1]) - len(self.parts[-1].rstrip("\n"))
+            self.parts.append("\n" * (self.due - there))
         elif self.parts and self.space:
             self.parts.append(" ")
         self.due, self.space = 0, False
@@ -57,13 +58,17 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # tag and whether it hides its content
         self.hidden, self.pre = 0, 0
+        self.pre_opened = False  # a line break right after <pre> isn't shown
         self.sinks, self.tables, self.lists = [_Sink()], [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in IMPLIED:
             self._imply(*IMPLIED[tag])
         sink = self.sinks[-1]
-        if tag == "br":
+        self.pre_opened = tag == "pre"
+        if tag == "br" and self.pre and not self.hidden:
+            sink.write("\n")
+        elif tag == "br":
             sink.due = min(sink.due + 1, 2)
         if not self.hidden:
             sink.due = max(sink.due, 2 if tag in APART else 1 if tag in LINES else 0)
@@ -102,7 +107,11 @@ class PageText(HTMLParser):
             return
         sink = self.sinks[-1]
         if self.pre:
-            sink.write(data.strip("\n")) if data.strip() else None
+            shown = data.replace("\r\n", "\n")
+            shown = shown.removeprefix("\n") if self.pre_opened else shown
+            self.pre_opened = False
+            if shown:
+                sink.write(shown)
             return
         words = data.split()
         if not words:
@@ -140,7 +149,7 @@ class PageText(HTMLParser):
         if not shown:
             return tag
         if tag in ("td", "th") and self.tables:
-            cell = "".join(self.sinks.pop().parts).strip()
+            cell = "".join(self.sinks.pop().parts).strip("\n").rstrip()
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.tables[-1][-1].append(cell.split("\n"))
