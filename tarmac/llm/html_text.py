@@ -8,6 +8,7 @@ table are aligned in columns.
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -15,7 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-UNSEEN = {"head", "script", "style", "template", "noscript", "datalist", "select", "textarea", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
+#: Tags that can stand in a head; any other one, and any text, closes it.
+IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
+#: A drawing shows only the text in elements that are made for it, and none in definitions.
+DRAWN_TEXT = {"text", "foreignobject"}
+UNDRAWN = {"defs", "symbol", "clippath", "mask", "pattern", "marker"}
+UNSEEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas", "audio", "video"}
 APART = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "article", "section", "nav", "header", "footer", "aside", "main", "form", "figure", "fieldset", "hr"}
 LINES = {"div", "li", "dt", "dd", "tr", "caption", "address", "figcaption", "legend", "details", "summary", "body", "option"}
 #: What an opening tag closes by itself, and the tags beyond which it closes nothing.
@@ -29,7 +35,11 @@ IMPLIED = {
     **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
     **dict.fromkeys((APART | {"div", "address"}) - {"table"}, ({"p"}, {"td", "th", "li", "table", "button"})),
     "body": ({"head"}, set()),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 }
+#: Elements that show white space as it is written.
+PRE = {"pre", "textarea"}
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 #: A cell wider than this doesn't widen its column.
 WIDEST = 40
@@ -54,18 +64,24 @@ class _Sink:
 class PageText(HTMLParser):
     """Feeds on a page and holds its visible text."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea")
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag and whether it hides its content
+        self.open: list[tuple[str, int]] = []  # tag and whether it hides its content; -1 shows what a drawing hides
+        self.choices: list[tuple[bool, list[tuple[int, str]]]] = []  # for each <select>: whether it lists all options, and these
+        self.marks: list[int] = []  # for each open option: 2 if chosen, 1 if it can be, else 0
         self.hidden, self.pre = 0, 0
         self.pre_opened = False  # a line break right after <pre> isn't shown
         self.sinks, self.tables, self.lists = [_Sink()], [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close()
         if tag in IMPLIED:
             self._imply(*IMPLIED[tag])
         sink = self.sinks[-1]
-        self.pre_opened = tag == "pre"
+        self.pre_opened = tag in PRE
         if tag == "br" and self.pre and not self.hidden:
             sink.write("\n")
         elif tag == "br":
@@ -75,12 +91,24 @@ class PageText(HTMLParser):
         if tag in VOID:
             return
         given = dict(attrs)
-        hides = tag in UNSEEN or "hidden" in given or bool(HIDDEN.search(given.get("style") or ""))
+        drawing = next((name for name, _ in reversed(self.open) if name == "svg" or name in DRAWN_TEXT), "")
+        drawn = drawing == "svg" and tag in DRAWN_TEXT
+        hides = tag in UNSEEN or "hidden" in given or bool(HIDDEN.search(given.get("style") or "")) or (drawing == "svg" and tag in UNDRAWN)
+        hides = int(hides) - drawn
         self.open.append((tag, hides))
         self.hidden += hides
-        self.pre += tag == "pre"
+        self.pre += tag in PRE
         if self.hidden:
             return
+        if drawn:
+            sink.due = max(sink.due, 1)
+        if tag == "select":
+            size = given.get("size") or ""
+            self.choices.append(("multiple" in given or (size.isdecimal() and int(size) > 1), []))
+            self.sinks.append(_Sink())
+        elif tag == "option" and self.choices:
+            self.marks.append(2 if "selected" in given else 0 if "disabled" in given else 1)
+            self.sinks.append(_Sink())
         if tag in ("ul", "ol"):
             self.lists.append(0 if tag == "ol" else None)
             if len(self.lists) > 1:
@@ -103,11 +131,13 @@ class PageText(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._close()
         if self.hidden:
             return
         sink = self.sinks[-1]
         if self.pre:
-            shown = data.replace("\r\n", "\n")
+            shown = (unescape(data) if self.cdata_elem else data).replace("\r\n", "\n")
             shown = shown.removeprefix("\n") if self.pre_opened else shown
             self.pre_opened = False
             if shown:
@@ -145,9 +175,20 @@ class PageText(HTMLParser):
         tag, hides = self.open.pop()
         shown = not self.hidden
         self.hidden -= hides
-        self.pre -= tag == "pre"
+        self.pre -= tag in PRE
         if not shown:
             return tag
+        if tag == "option" and self.choices:
+            self.choices[-1][1].append((self.marks.pop(), "".join(self.sinks.pop().parts).strip()))
+        elif tag == "select":
+            self.sinks.pop()
+            every, options = self.choices.pop()
+            chosen = [name for mark, name in options if mark == 2][-1:] or [name for mark, name in options if mark][:1]
+            if text := "\n".join(name for _, name in options) if every else "".join(chosen):
+                self.sinks[-1].write(text)
+                self.sinks[-1].space = True
+        elif hides < 0:
+            self.sinks[-1].due = max(self.sinks[-1].due, 1)
         if tag in ("td", "th") and self.tables:
             cell = "".join(self.sinks.pop().parts).strip("\n").rstrip()
             if not self.tables[-1]:
