@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.calibration import held_out
+from tarmac.llm.centroid_clusters import cluster_vectors
 from tarmac.llm.html_text import extract_text
 from tarmac.llm.language_id import identify_language, language_samples
 from tarmac.llm.line_dedup import drop_shared_lines
@@ -16,6 +19,7 @@ from tarmac.llm.near_duplicates import near_duplicate_classes
 from tarmac.llm.piece_tokens import encode_texts
 from tarmac.llm.quality_classifier import fit, score, text_statistics
 from tarmac.llm.quality_rules import clean_by_line
+from tarmac.llm.token_files import read_documents, write_token_files
 from tarmac.llm.toxicity import learn_characters, learn_words, score_toxicity, weigh_words
 from tarmac.llm.vector_search import nearest
 from tarmac.sources.tables import read_table
@@ -26,6 +30,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_tokenizer() -> str:
+    """The byte-level tokenizer's file in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def judge_by_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and the verdict of the line rules for each document."""
     judged = clean_by_line(read_table(spark, base_dir, "documents"), into="verdict")
@@ -98,3 +107,26 @@ def extract_page_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty nearest vectors of each twentieth one."""
     return nearest(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def cluster_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sixteen clusters of the vectors in steps of 1/64, after three rounds from hashed starting points."""
+    wide = F.transform("embedding", lambda x: x.cast("double"))
+    sound = F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    kept = read_table(spark, base_dir, "embeddings").where(F.size("embedding") == 64).where(sound)
+    steps = kept.select("vec_id", F.transform(wide, lambda x: F.floor(64 * x)).alias("vector"))
+    start = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    first = [r.vector for r in steps.orderBy(start.asc_nulls_last(), "vector").limit(16).collect()]
+    found, centroids = cluster_vectors(steps, np.array(first, np.int64).reshape(-1, 64), rounds=3)
+    sums = {r[0]: r[1] for r in found.groupBy("cluster").agg(F.sum("distance")).collect()}
+    digests = [sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centroids]
+    rows = [(i, sums.get(i, 0), sum(sums.values()), digest) for i, digest in enumerate(digests)]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def write_and_read_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's tokens stand in the token files of the corpus, read back from these files."""
+    return read_documents(write_token_files(read_table(spark, base_dir, "documents"), byte_tokenizer(), end_id=2))
