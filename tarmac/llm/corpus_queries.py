@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.byte_vocabulary import byte_encoding, read_byte_vocabulary
 from tarmac.llm.calibration import held_out
 from tarmac.llm.centroid_clusters import cluster_vectors
 from tarmac.llm.html_text import extract_text
@@ -19,7 +22,9 @@ from tarmac.llm.near_duplicates import near_duplicate_classes
 from tarmac.llm.piece_tokens import encode_texts
 from tarmac.llm.quality_classifier import fit, score, text_statistics
 from tarmac.llm.quality_rules import clean_by_line
+from tarmac.llm.stretch_codes import StretchEncoder
 from tarmac.llm.token_files import read_documents, write_token_files
+from tarmac.llm.token_links import Tokenizer, link_tokens
 from tarmac.llm.toxicity import learn_characters, learn_words, score_toxicity, weigh_words
 from tarmac.llm.vector_search import nearest
 from tarmac.sources.tables import read_table
@@ -130,3 +135,26 @@ def cluster_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_and_read_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document's tokens stand in the token files of the corpus, read back from these files."""
     return read_documents(write_token_files(read_table(spark, base_dir, "documents"), byte_tokenizer(), end_id=2))
+
+
+@cache
+def byte_and_piece_tokenizers(byte_file: str, piece_file: str) -> tuple[Tokenizer, Tokenizer]:
+    """Both tokenizers, without special tokens, for texts that begin with a space; made once for each worker."""
+    from sentencepiece import SentencePieceProcessor
+
+    encoding, (ranks, special) = byte_encoding(byte_file), read_byte_vocabulary(byte_file)
+    pieces = SentencePieceProcessor(model_file=piece_file)
+    named = {i: token for token, i in ranks.items()} | {i: token.encode() for token, i in special.items()}
+    spelled = [pieces.id_to_piece(i) for i in range(len(pieces))]
+    as_bytes = [bytes.fromhex(p[3:5]) if pieces.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(spelled)]
+    return (
+        Tokenizer(StretchEncoder(lambda parts: [encoding.encode_ordinary(p) for p in parts]), pa.array([named[i] for i in range(len(named))], pa.binary())),
+        # This tokenizer puts the space before a text itself.
+        Tokenizer(StretchEncoder(lambda parts: pieces.encode([p[1:] for p in parts], num_threads=1)), pa.array(as_bytes, pa.binary())),
+    )
+
+
+def align_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up on each document."""
+    files = os.path.abspath(byte_tokenizer()), os.path.abspath(piece_model())
+    return link_tokens(read_table(spark, base_dir, "documents"), lambda: byte_and_piece_tokenizers(*files))
