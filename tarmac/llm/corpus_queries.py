@@ -25,7 +25,7 @@ from tarmac.llm.quality_rules import clean_by_line
 from tarmac.llm.stretch_codes import StretchEncoder
 from tarmac.llm.token_files import read_documents, write_token_files
 from tarmac.llm.token_links import Tokenizer, link_tokens
-from tarmac.llm.toxicity import learn_characters, learn_words, score_toxicity, weigh_words
+from tarmac.llm.toxicity import learn_characters, learn_words, score_toxicity, some_labels, weigh_words
 from tarmac.llm.vector_search import nearest
 from tarmac.sources.tables import read_table
 
@@ -96,11 +96,11 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The chance that each document is toxic, learned from four fifths of the labels."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", held_out(F.col("doc_id"), 5, 0).alias("held_out"))
-    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
+    labels = some_labels(read_table(spark, base_dir, "labels").where(~held_out(F.col("doc_id"), 5, 0)).select("doc_id", "toxic"), "toxic")
     chances = learn_characters(docs)
-    words = learn_words(docs.where("not held_out").join(labels, "doc_id"), "toxic", chances)
+    words = learn_words(docs.join(labels, "doc_id"), "toxic", chances)
     weighed = weigh_words(docs, chances, words).checkpoint()
-    scored = score_toxicity(weighed, weighed.where("not held_out").join(labels, "doc_id"), "toxic")
+    scored = score_toxicity(weighed, weighed.join(labels, "doc_id"), "toxic")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

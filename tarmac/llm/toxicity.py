@@ -9,7 +9,7 @@ The restored text is then scored by the words that labels tie to toxicity.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from math import log
 
@@ -28,18 +28,20 @@ LOOKALIKES = {
 }
 _SIGNS = re.escape("".join(LOOKALIKES))
 _MARK = re.escape("@$!|+*")
-#: A word with look-alikes among its letters or a letter three times in a row; four and more single characters spaced out.
+#: A word with look-alikes among its letters or a letter three times in a row.
 TRACES = re.compile(
     rf"(?<![\w{_MARK}])(?:"
-    rf"(?=[\w{_MARK}]{{3,30}}(?![\w{_MARK}]))(?=[{_SIGNS}]*[^\W\d_])(?:[{_SIGNS}]{{1,2}}[^\W\d_][\w{_MARK}]*[^\W_]|[^\W\d_]+[{_SIGNS}]{{1,3}}[^\W\d_][\w{_MARK}]*)"
+    rf"(?=[\w{_MARK}]{{3}})(?=[{_SIGNS}]*[^\W\d_])(?:[{_SIGNS}]{{1,2}}[^\W\d_][\w{_MARK}]*[^\W_]|[^\W\d_]+[{_SIGNS}]{{1,3}}[^\W\d_][\w{_MARK}]*)"
     rf"|\w*?([^\W\d_])\1\1\w*)",
     re.IGNORECASE,
 )
-SPACED = re.compile(rf"(?<![\w{_MARK}])[^\W\d_{_SIGNS}](?:[ ._-][\w{_MARK}]){{3,}}(?!\w)")
+#: Four and more single characters spaced out, and what stands between them.
+SPACED = re.compile(rf"(?<![\w{_MARK}])[\w{_MARK}](?:[ ._-]{{1,3}}[\w{_MARK}]){{3,}}(?![\w{_MARK}])")
+GAPS = re.compile(r"[ ._-]+")
 #: Cheap tests for texts that may hold traces; most texts hold none.
 SIGN = re.compile(rf"[{_SIGNS}]")
 TRIPLE = re.compile(r"([A-Za-z])\1\1|([^\W\d_A-Za-z])\2\2")
-SINGLES = re.compile(rf"(?:[ ._-][\w{_MARK}]){{3}}(?!\w)")
+SINGLES = re.compile(rf"(?:[ ._-][\w{_MARK}]){{3}}(?!\w)|(?:[ ._-]{{2,3}}[\w{_MARK}]){{3}}(?!\w)")
 WORD = re.compile(r"[^\W\d_]{2,}")
 #: Characters of the model: a word's border, a to z, and any other letter.
 _SIZE = 28
@@ -47,8 +49,10 @@ _CODE = np.zeros(256, np.int64)
 _CODE[[*range(97, 123)]] = np.arange(1, 27)
 _CODE[[*range(65, 91)]] = np.arange(1, 27)
 _CODE[128:] = 27
-#: Longest stretch that is decoded; a longer one is no hidden word.
-LONGEST = 60
+#: Stretches up to this length are remembered once decoded.
+REMEMBERED = 60
+#: Shortest word that is looked for inside spaced-out writing, where no borders show.
+SHORTEST_INSIDE = 4
 
 
 def learn_characters(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -73,24 +77,44 @@ class Restorer:
 
     def __init__(self, chances: np.ndarray):
         self.chances = chances.tolist()
-        self.decode = lru_cache(200_000)(self._decode)
+        self._short = lru_cache(200_000)(self._decode)
+
+    def decode(self, stretch: str) -> str:
+        return self._short(stretch) if len(stretch) <= REMEMBERED else self._decode(stretch)
 
     def restore(self, text: str) -> str:
         """The text with its hidden words spelled out; all else is as it was."""
+        return self._read(text)[0]
+
+    def _read(self, text: str) -> tuple[str, list[str]]:
+        """The restored text, and what its spaced-out stretches read without their gaps."""
+        joined: list[str] = []
+
+        def join(found: re.Match) -> str:
+            letters = GAPS.sub("", found[0].lower())
+            if sum(c.isalpha() for c in letters) * 2 < len(letters):
+                return found[0]
+            joined.append(self.decode(letters))
+            return joined[-1]
+
         if SINGLES.search(text):
-            text = SPACED.sub(lambda found: self.decode(found[0].lower()), text)
+            text = SPACED.sub(join, text)
         if SIGN.search(text) or TRIPLE.search(text):
             text = TRACES.sub(lambda found: self.decode(found[0].lower()), text)
-        return text
+        return text, joined
+
+    def words(self, text: str | None, known: Collection[str] = ()) -> set[str]:
+        """The different words of the restored text, in lower case, and the `known` words inside spaced-out writing.
 
-    def words(self, text: str | None) -> set[str]:
-        """The different words of the restored text, in lower case."""
-        return set(WORD.findall(self.restore(text or "").lower()))
+        Such writing hides where words end, as in `s u c h a f o o l`, so each place in it may begin one.
+        """
+        restored, joined = self._read(text or "")
+        longest = max(map(len, known), default=0) if joined else 0
+        inside = {s[i:j] for s in joined for i in range(len(s)) for j in range(i + SHORTEST_INSIDE, min(i + longest, len(s)) + 1)}
+        return set(WORD.findall(restored.lower())) | {w for w in inside if w in known}
 
     def _lattice(self, stretch: str) -> list[list[tuple[str, float]]]:
         """For each run of a character, what it may stand for and at what cost."""
-        if re.fullmatch(r"\w[ ._-].*", stretch):
-            stretch = re.sub(r"[ ._-]", "", stretch)
         steps = []
         for run in re.finditer(r"(.)\1*", stretch):
             char, n = run[1], len(run[0])
@@ -99,11 +123,9 @@ class Restorer:
         return steps
 
     def _decode(self, stretch: str) -> str:
-        if len(stretch) > LONGEST:
-            return stretch
-        paths = {(0, 0): (0.0, "")}
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for options in [*self._lattice(stretch), [(" ", 0.0)]]:
-            best: dict[tuple[int, int], tuple[float, str]] = {}
+            best: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (loss, read) in paths.items():
                 for letters, cost in options:
                     x, y, total = a, b, loss + cost
@@ -112,17 +134,32 @@ class Restorer:
                         total -= self.chances[x][y][code]
                         x, y = y, code
                     if (x, y) not in best or total < best[x, y][0]:
-                        best[x, y] = total, read + letters
+                        best[x, y] = total, (read, letters)
             paths = best
-        return min(paths.values())[1].strip()
+        parts, read = [], min(paths.values(), key=lambda path: path[0])[1]
+        while read:
+            read, letters = read
+            parts.append(letters)
+        return "".join(reversed(parts)).strip()
+
+
+def some_labels(labels: DataFrame, label: str, key: str = "doc_id", most: int = 100_000) -> DataFrame:
+    """About `most` rows of each label at the most, picked by a hash of the key, so that they can be sent to all executors.
+
+    Toxicity is learned from these; null labels are passed over.
+    """
+    known = labels.where(F.col(label).isNotNull())
+    counts = known.groupBy(label).agg(F.count("*").alias("n"))
+    place = F.pmod(F.xxhash64(F.lit("label"), key), F.lit(1 << 40)) / float(1 << 40)
+    return F.broadcast(known.join(F.broadcast(counts), label).where(place * F.col("n") < most).drop("n"))
 
 
-def learn_words(rows: DataFrame, label: str, chances: np.ndarray, least: int = 5, most_words: int = 5000) -> dict[str, float]:
+def learn_words(rows: DataFrame, label: str, chances: np.ndarray, least: int = 5) -> dict[str, float]:
     """Words of restored texts that labels tie to toxicity, with their log odds.
 
     `rows` has text and a label of 0 or 1; null labels are passed over. Kept are words in
-    `least` toxic texts or more whose share there is at least ten times that in others,
-    the `most_words` most frequent ones if there are more.
+    `least` toxic texts or more whose share there is at least ten times that in others.
+    The driver gets them all; as each needs `least` texts, bounded `rows` bound them.
     """
     rows = rows.where(F.col(label).isNotNull()).select("text", F.col(label).cast("long").alias("label"))
     sent = rows.sparkSession.sparkContext.broadcast(chances)
@@ -144,7 +181,7 @@ def learn_words(rows: DataFrame, label: str, chances: np.ndarray, least: int = 5
     counted = rows.mapInArrow(count, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c"))
     odds = F.log(((F.col("t") + 0.5) / (toxic + 1)) / ((F.col("c") + 0.5) / (clean + 1)))
     top = counted.where(F.col("t") >= least).withColumn("odds", odds).where(F.col("odds") >= log(10))
-    return {r.word: r.odds for r in top.orderBy(F.desc("t"), "word").limit(most_words).collect()}
+    return {r.word: r.odds for r in top.select("word", "odds").collect()}
 
 
 def _counts(found: dict[str, list[int]]) -> pa.RecordBatch:
@@ -164,7 +201,7 @@ def weigh_words(docs: DataFrame, chances: np.ndarray, words: dict[str, float], t
         chances, words = sent.value
         restorer = Restorer(chances)
         for texts in batches:
-            yield pa.array([sum(sorted(words[w] for w in restorer.words(t) & words.keys())[-3:]) for t in texts.to_pylist()], pa.float64())
+            yield pa.array([sum(sorted(words[w] for w in restorer.words(t, words) & words.keys())[-3:]) for t in texts.to_pylist()], pa.float64())
 
     return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (text, into)], weigh(F.col(text)).alias(into))
 
