@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 GAP = "▁"
 #: Latin letters; no piece of the usual vocabularies joins one to another kind of character.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Characters of encoded words that a worker remembers before it starts afresh; longer stretches, such as texts without spaces, are not kept.
+REMEMBERED_CHARS = 4_000_000
+LONGEST_REMEMBERED = 64
+#: Pairs of tokens remembered.
+REMEMBERED_PAIRS = 1_000_000
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -142,11 +145,9 @@ class _Known(dict):
 
     def __init__(self, codec: PieceCodec):
         super().__init__()
-        self.codec = codec
+        self.codec, self.chars = codec, 0
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
         codec, ids = self.codec, array("i")
         if codec.characters.issuperset(part):
             ids.extend(codec.tokens(part))
@@ -154,7 +155,13 @@ class _Known(dict):
             for known, run in groupby(part, codec.characters.__contains__):
                 run = "".join(run)
                 ids.extend(codec.tokens(run) if known else [codec.bytes[b] for b in run.encode()])
-        self[part] = packed = ids.tobytes()
+        packed = ids.tobytes()
+        if len(part) <= LONGEST_REMEMBERED:
+            if self.chars >= REMEMBERED_CHARS:
+                self.clear()
+                self.chars = 0
+            self[part] = packed
+            self.chars += len(part)
         return packed
 
 
@@ -187,7 +194,7 @@ class _Pairs(dict):
         self.merges, self.pieces = merges, pieces
 
     def __missing__(self, pair: int) -> bool:
-        if len(self) >= 2 * REMEMBERED:
+        if len(self) >= REMEMBERED_PAIRS:
             self.clear()
         a, b = (self.pieces[i] for i in divmod(pair, len(self.pieces)))
         self[pair] = fits = self.merges.of(a + b, len(a)) is not None
