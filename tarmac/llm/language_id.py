@@ -71,7 +71,7 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes], text: str = "t
         langs, scores, sure = [], [], []
         for value in texts.to_pylist():
             plain = _plain(value or "").encode()
-            if not plain or not names:
+            if not names or not any(map(str.isalpha, value or "")):
                 langs.append("und"), scores.append(0.0), sure.append(False)
                 continue
             parts = [plain[i : i + STRETCH] for i in range(0, len(plain), STRETCH)]
