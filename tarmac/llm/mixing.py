@@ -21,14 +21,19 @@ BLOCKS = 4096
 SENT_SOURCES = 100_000
 
 
+#: The largest exponent tried.
+LAST_EXPONENT = 32
+
+
 @dataclass(frozen=True)
 class Mix:
     """What the mix must meet.
 
     The exponent is the smallest, that is the most even mix, at which no source is repeated
     more than `most_repeats` times and the entropy of the weights is at most `entropy` times
-    that of equal sources. `budget` is in tokens; without one it is the least at which no
-    source loses a document.
+    that of equal sources. Exponents above 1 favour large sources beyond their share, as a low
+    entropy may need. `budget` is in tokens; without one it is the least at which no source
+    loses a document. A mix that no exponent up to LAST_EXPONENT meets is refused.
     """
 
     most_repeats: float = 2.0
@@ -43,7 +48,7 @@ def source_repeats(totals: DataFrame, mix: Mix) -> DataFrame:
     if not n:
         return totals.withColumn("repeats", F.lit(1.0))
     share = F.col("tokens") / F.lit(float(total))
-    low, high = 0.0, 1.0
+    low, high = 0.0, float(LAST_EXPONENT)
     spread = F.log(share)
     while high - low > 1e-6:
         steps = [low + (high - low) * i / 32 for i in range(33)]
@@ -53,16 +58,19 @@ def source_repeats(totals: DataFrame, mix: Mix) -> DataFrame:
             F.sum(power).alias("z"), F.sum(power * F.col("s")).alias("e"), F.min("s").alias("least"), F.max("s").alias("most")
         ).select("x", "z", (F.log("z") - F.col("x") * F.col("e") / F.col("z")).alias("entropy"), "least", "most")
         fits = [r.x for r in rows.collect() if _meets(r, mix, n, total)]
-        high = min(fits, default=1.0)
+        if not fits:
+            raise ValueError(f"no exponent up to {LAST_EXPONENT} meets {mix}")
+        high = min(fits)
         low = max([s for s in steps if s < high], default=high)
-    z, most = totals.agg(F.sum(F.exp(high * spread)), F.max(spread)).first()
-    rate = (mix.budget / total / z) if mix.budget else 1 / F.exp(F.lit((high - 1) * most))
-    return totals.withColumn("repeats", F.round(rate * F.exp((high - 1) * spread), 9))
+    z, least, most = totals.agg(F.sum(F.exp(high * spread)), F.min(spread), F.max(spread)).first()
+    rate = (mix.budget / total / z) if mix.budget else exp(-min((high - 1) * least, (high - 1) * most))
+    return totals.withColumn("repeats", F.round(F.lit(rate) * F.exp((high - 1) * spread), 9))
 
 
 def _meets(row, mix: Mix, n: int, total: int) -> bool:
-    top = exp((row.x - 1) * row.least)
-    repeats = top * mix.budget / total / row.z if mix.budget else top / exp((row.x - 1) * row.most)
+    """Whether an exponent keeps both limits; the smallest source is repeated most below 1, the largest above."""
+    low, top = sorted(exp((row.x - 1) * s) for s in (row.least, row.most))
+    repeats = top * mix.budget / total / row.z if mix.budget else top / low
     return repeats <= mix.most_repeats + 1e-9 and row.entropy <= mix.entropy * log(n) + 1e-9
 
 
