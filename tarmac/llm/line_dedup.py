@@ -26,6 +26,8 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 SHARD_KEYS = 500_000
 #: Filters up to this size together are sent to the executors; beyond it all lines are looked up in the exact table.
 SENT_BYTES = 64 << 20
+#: Share of a filter's slots that may be taken before it is built anew.
+FULLEST = 0.85
 _SLOTS, _KICKS = 4, 500
 
 
@@ -144,8 +146,21 @@ def shard_filters(refs: DataFrame, min_docs: int) -> DataFrame:
     return keyed.groupBy("shard").applyInPandas(build, "shard int, shards int, filter binary")
 
 
+def _crowded(filters: DataFrame, refs: DataFrame, min_docs: int) -> bool:
+    """Whether some shard's keys take more than FULLEST of its filter's slots."""
+    slots = filters.select("shard", "shards", (F.length("filter") / 2).alias("slots"))
+    shards = filters.agg(F.max("shards")).first()[0] or 1
+    held = refs.where(F.col("refs") >= min_docs).groupBy(F.pmod("hi", F.lit(shards)).cast("int").alias("shard")).agg(F.count("*").alias("n"))
+    return not held.join(slots, "shard").where(F.col("n") > FULLEST * F.col("slots")).isEmpty()
+
+
 def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame, min_docs: int) -> DataFrame:
-    """The filters after the exact table changed: keys that crossed the limit go in or out."""
+    """The filters after the exact table changed: keys that crossed the limit go in or out.
+
+    Where a shard has outgrown its filter, all are built anew from the exact table.
+    """
+    if _crowded(filters, after, min_docs):
+        return shard_filters(after, min_docs)
     shards = (filters.agg(F.max("shards")).first()[0]) or 1
     b, a = before.select("hi", "lo", F.col("refs").alias("b")), after.select("hi", "lo", F.col("refs").alias("a"))
     both = b.join(a, ["hi", "lo"], "full").na.fill(0, ["a", "b"])
