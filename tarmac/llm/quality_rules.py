@@ -21,24 +21,34 @@ SPACES = " \t\n\x0b\f\r"
 MARK = r"[#*$%&<>|»›•·]|!!"
 #: A word that ends in marks prose doesn't end in, such as `word###` or `WORD!!`. Marks alone, as before a heading or a list item, are no word.
 MARKED_WORD = r"[^\x20\x09-\x0D#*$%&<>!][#*$%&<>!]*(?:[#*$%&<>]|!!)(?=[\x20\x09-\x0D]|$)"
-#: Separators of link bars: a mark standing alone between words. One that only white space or quote signs precede begins an item or a quote.
-SEPARATOR = r"(?<=[^\x20\x09-\x0D>][\x20\x09-\x0D]{1,20})[|»›>•·](?=[\x20\x09-\x0D])"
+#: Separators of link bars: a mark standing alone between words.
+SEPARATOR = r"(?<=[\x20\x09-\x0D])[|»›>•·](?=[\x20\x09-\x0D])"
+#: What begins a quote or a list item: marks there separate nothing.
+LINE_START = r"^[\x20\x09-\x0D>]*[|»›•·]?"
+#: Phrases of notices, by language.
 BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|released under the|licensed under the|privacy policy|terms of (?:use|service)"
-    r"|cookie policy|accept (?:all )?cookies|enable javascript|skip to (?:main )?content|subscribe to our newsletter)\b"
+    r"|cookie policy|accept (?:all )?cookies|enable javascript|skip to (?:main )?content|subscribe to our newsletter"
+    r"|alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|cookies akzeptieren"
+    r"|tous droits réservés|politique de confidentialité|mentions légales|accepter les cookies"
+    r"|todos los derechos reservados|política de privacidad|términos de uso|aceptar (?:las )?cookies)\b"
 )
+#: A menu entry: one to three words that neither begin like a list item nor end like a sentence.
+ENTRY = r"^[\x20\x09-\x0D]*(?![-*#>|»›•·+–—\d])[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){0,2}(?<![.,;:!?…\"'»”)。！？])[\x20\x09-\x0D]*$"
 
 
 @dataclass(frozen=True)
 class LineRules:
     """Limits of the rules; shares are of a line's or a text's words.
 
-    A line of more than `boilerplate_chars` is prose that mentions a phrase, not boilerplate.
+    One phrase makes boilerplate of a line of up to `phrase_words` words; a longer line is prose
+    that mentions it. `menu_lines` menu entries in a row, without other lines between them, are navigation.
     """
 
     marked_share: float = 0.3
     separator_share: float = 0.2
-    boilerplate_chars: int = 200
+    phrase_words: int = 30
+    menu_lines: int = 5
     lost_share: float = 0.3
     least_words: int = 50
     repeated_share: float = 0.5
@@ -58,14 +68,17 @@ def clean_by_line(docs: DataFrame, text: str = "text", rules: LineRules = LineRu
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"{SPACE}+"))
     split_up = docs.select(F.struct("*").alias("row")).select(
         "row", words.alias("words"), F.split(body, "\n").alias("lines"), body.alias("body")
-    )
+    ).withColumn("entries", F.transform("lines", lambda line: line.rlike(ENTRY)))
     judged = split_up.select(
         "row",
         "words",
         "body",
         F.filter("lines", lambda line: line.rlike(WORD)).alias("full_lines"),
         F.transform(
-            "lines", lambda line: F.struct(line.alias("line"), F.when(_fails(line, rules), _count(line, WORD)).alias("lost"))
+            "lines",
+            lambda line, i: F.struct(
+                line.alias("line"), F.when(_fails(line, rules) | _in_menu("entries", i, rules.menu_lines), _count(line, WORD)).alias("lost")
+            ),
         ).alias("lines"),
         F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))).alias("windows"),
     )
@@ -96,9 +109,16 @@ def _fails(line: Column, rules: LineRules) -> Column:
     """Whether a line breaks the punctuation, the navigation or the boilerplate rule."""
     n_words = _count(line, WORD)
     many_marks = (_count(line, MARKED_WORD) > rules.marked_share * n_words) | (
-        _count(line, SEPARATOR) > rules.separator_share * n_words
+        _count(F.regexp_replace(line, LINE_START, ""), SEPARATOR) > rules.separator_share * n_words
     )
-    return (line.rlike(MARK) & many_marks) | ((F.length(line) <= rules.boilerplate_chars) & line.rlike(BOILERPLATE))
+    return (line.rlike(MARK) & many_marks) | (line.rlike(BOILERPLATE) & (_count(line, BOILERPLATE) * rules.phrase_words >= n_words))
+
+
+def _in_menu(entries: str, i: Column, length: int) -> Column:
+    """Whether line `i` belongs to `length` menu entries in a row."""
+    steps = F.sequence(F.lit(0), F.lit(length - 1))
+    whole = F.exists(steps, lambda back: F.forall(steps, lambda on: F.coalesce(F.get(entries, i - back + on), F.lit(False))))
+    return F.get(entries, i) & whole
 
 
 def _repeated_words(windows: Column) -> Column:
