@@ -38,6 +38,9 @@ FLIGHT_COLUMNS = (
     "air_time", "distance", "loaded_ts",
 )
 
+# Which delivered row a detail row was built from; the first three tell a newer one from an older.
+FLIGHT_SOURCE = ("source_loaded_ts", "flight_date", "crs_dep_time", "source_file", "source_line")
+
 
 def with_departure_times(staged: DataFrame) -> DataFrame:
     """Add ``readable`` and the scheduled and actual departure dates and times.
@@ -80,13 +83,14 @@ def airport_code_map(airports: DataFrame) -> DataFrame:
 
 
 def build_flights_frame(
-    staged: DataFrame, airports: DataFrame, run_ts: Column | None = None, batch_cols: tuple[str, ...] = ()
+    staged: DataFrame, airports: DataFrame, run_ts: Column | None = None, batch_cols: tuple[str, ...] = (),
+    lineage: bool = False,
 ) -> DataFrame:
     """Detail flights from staged flights; one row per detail key (per batch with ``batch_cols``).
 
     When several staging keys spell the same departure, the newest staged row
     wins (``source_loaded_ts``), then the greatest date text, then the
-    greatest clock text.
+    greatest clock text. ``lineage`` keeps the ``FLIGHT_SOURCE`` of each row.
     """
     kept = detail_candidates(staged).withColumn(
         "flight_number_reporting_airline", F.col("flight_number").cast("string")
@@ -113,6 +117,7 @@ def build_flights_frame(
         F.col("air_time").cast("double").alias("air_time"),
         F.col("distance").cast("double").alias("distance"),
         stamp.alias("loaded_ts"),
+        *(FLIGHT_SOURCE if lineage else ()),
     )
 
 

@@ -36,7 +36,7 @@ from tarmac.plans.ingest import (
     weather_landing_rows,
     weather_rows,
 )
-from tarmac.plans.flights import DETAIL_KEY, build_flights_frame, tail_problem, with_departure_times
+from tarmac.plans.flights import DETAIL_KEY, FLIGHT_COLUMNS, FLIGHT_SOURCE, build_flights_frame, tail_problem, with_departure_times
 from tarmac.plans.mart import FACT_COLUMNS, FACT_KEY, departure_facts, sharing_fact_keys
 from tarmac.plans.staging import flight_rules, stage_flights_frame, stage_weather_frame
 from tarmac.plans.weather import airport_reports, station_code_map
@@ -44,6 +44,8 @@ from tarmac.sources.schemas import FLIGHT_KEY, WEATHER_KEY
 
 JOB_ORDER = ("stage_flights", "stage_weather", "build_flights", "build_airport_weather", "build_fact_departure")
 PARTITION = "event_month"
+# Holds a row while a rebuild is under way.
+OPEN_REBUILD = "open_rebuild"
 
 
 class StoppedBeforeMarker(RuntimeError):
@@ -115,11 +117,26 @@ def _touched(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
     return store.read(name).where(F.col(PARTITION).isin(months))
 
 
-def _keep_changed(store: TableStore, name: str, batch: DataFrame, compare: list[str], keys) -> DataFrame:
-    """Batch rows that are new or differ in ``compare`` from the stored row; reads only touched months."""
-    if not store.exists(name):
+def _flight_news(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Batch rows that the detail table lacks or holds from an older delivery; reads only touched months.
+
+    Loads may come in any order: a flight that was delivered under two spellings keeps its newest
+    row, whichever load is read last. A stored row whose values did not change keeps its
+    ``loaded_ts``, so that a repeated delivery is not passed on to the mart.
+    """
+    if not store.exists("flights"):
         return batch
-    return changed_rows(batch, _touched(store, name, batch), compare, keys)
+    old = _touched(store, "flights", batch).select(F.struct("*").alias("_old"))
+    rows = batch.join(old, [F.col(k) == F.col(f"_old.{k}") for k in DETAIL_KEY], "left")
+
+    def both(columns) -> tuple[Column, Column]:
+        return F.struct(*columns), F.struct(*[F.col(f"_old.{c}").alias(c) for c in columns])
+
+    (version, stored), (source, old_source) = both(FLIGHT_SOURCE[:3]), both(FLIGHT_SOURCE)
+    values, old_values = both([c for c in FLIGHT_COLUMNS if c != "loaded_ts"])
+    fresh, same = F.col("_old").isNull(), values.eqNullSafe(old_values)
+    kept = rows.where(fresh | ((version >= stored) & ~(same & source.eqNullSafe(old_source))))
+    return kept.withColumn("loaded_ts", F.when(~fresh & same, F.col("_old.loaded_ts")).otherwise(F.col("loaded_ts"))).drop("_old")
 
 
 # ---- ingest ---------------------------------------------------------------------
@@ -228,12 +245,11 @@ def run_build_flights(ctx: RunContext) -> JobResult:
         month_partition(flight_day(F.col("flight_date"))).alias(PARTITION),
     )
     ctx.save("flight_detail_rejects", quarantine, FLIGHT_KEY)
-    detail = build_flights_frame(inc, ctx.airports, ctx.stamp).withColumn(
+    detail = build_flights_frame(inc, ctx.airports, ctx.stamp, lineage=True).withColumn(
         PARTITION, month_partition(F.col("flight_dep_scheduled_ts"))
     )
-    business = [c for c in detail.columns if c not in ("loaded_ts", PARTITION)]
     if not ctx.rebuild:
-        detail = _keep_changed(store, "flights", detail.checkpoint(), business, list(DETAIL_KEY))
+        detail = _flight_news(store, detail.checkpoint())
     ctx.save("flights", detail, DETAIL_KEY)
     return finish(ctx, "build_flights", ts1, ts2)
 
@@ -375,7 +391,12 @@ JOBS: dict[str, Callable[[RunContext], JobResult]] = {
 
 
 def refresh(ctx: RunContext, jobs: tuple[str, ...] = JOB_ORDER) -> list[JobResult]:
-    """Run ``jobs`` in order; the first failure stops the refresh and later jobs do not run."""
+    """Run ``jobs`` in order; the first failure stops the refresh and later jobs do not run.
+
+    A rebuild that was stopped is finished first, or facts that it should remove would stay.
+    """
+    if not ctx.rebuild and ctx.store.exists(OPEN_REBUILD) and not ctx.store.read(OPEN_REBUILD).isEmpty():
+        rebuild(ctx)
     return [JOBS[job](ctx) for job in jobs]
 
 
@@ -383,9 +404,13 @@ def rebuild(ctx: RunContext) -> list[JobResult]:
     """Compute flights, weather history and facts anew from all staged rows, as a changed airport dimension needs.
 
     Rows that no longer arise, such as facts under a replaced airport key, go.
-    A run that was stopped must be run again before the next refresh.
+    After a stop, the next refresh runs it again.
     """
-    return refresh(replace(ctx, rebuild=True), JOB_ORDER[2:])
+    begun = ctx.store.spark.range(1).select(ctx.stamp.alias("begun_ts"))
+    ctx.store.replace(OPEN_REBUILD, begun)
+    results = refresh(replace(ctx, rebuild=True), JOB_ORDER[2:])
+    ctx.store.replace(OPEN_REBUILD, begun.limit(0))
+    return results
 
 
 def fact_table(store: TableStore) -> DataFrame:

@@ -87,7 +87,7 @@ def seed_state_at(ctx: RunContext, marker: dt.datetime) -> None:
     old_w = ctx.weather_landing.where(F.col("loaded_ts") < ntz_lit(marker))
     staged_f = stage_flights_frame(old_f, stamp, lineage=True).withColumn(PARTITION, month_partition(flight_day(F.col("flight_date"))))
     staged_w = stage_weather_frame(old_w, stamp, lineage=True).withColumn(PARTITION, month_partition(F.col("local_datetime")))
-    flights = build_flights_frame(staged_f.drop(PARTITION), ctx.airports, stamp)
+    flights = build_flights_frame(staged_f.drop(PARTITION), ctx.airports, stamp, lineage=True)
     history = build_airport_weather_frame(staged_w.drop(PARTITION), ctx.airports, stamp)
     facts = departure_facts(flights, history).withColumn(PARTITION, month_partition(F.col("flight_scheduled_ts")))
     store.write("staging_flights", staged_f, PARTITION)

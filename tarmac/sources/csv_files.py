@@ -1,78 +1,32 @@
-"""Reading delivered CSV files directly from storage.
+"""Delivered CSV files as numbered lines.
 
-The Spark CSV reader parses the files in parallel (quoted fields, doubled
-quotes); every field is read as text first so the same typed conversion and
-reject rules as the line parser apply. A file's rows keep their file name as
-lineage. Weather files carry no station column: it comes from the file name
-(``weather_<ICAO>_<nn>.csv``) or from the ``station`` argument.
+Files are read as text, one row for each line, and may be split over many tasks. Fields
+are read from the lines later, so a broken line costs no other one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from tarmac.sources.csv_lines import dotted_datetime
-from tarmac.sources.schemas import FLIGHT_CSV_FIELDS, WEATHER_CSV_FIELDS
-
-# A token that never occurs in the files, so a quoted empty field stays an
-# empty string while an unquoted empty field is null.
-_NEVER = "\u0000missing\u0000"
-
-
-def _text_schema(fields) -> StructType:
-    return StructType([StructField(name, StringType()) for name, _, _ in fields])
-
 
-def _typed(df: DataFrame, fields, quoted_empty_is_null: bool) -> DataFrame:
-    cols = []
-    for name, spark_type, _ in fields:
-        raw = F.col(name)
-        if quoted_empty_is_null:
-            raw = F.when(raw == "", F.lit(None).cast("string")).otherwise(raw)
-        if spark_type == "string":
-            cols.append(raw.alias(name))
-        elif spark_type == "timestamp_ntz":
-            cols.append(dotted_datetime(raw).alias(name))
-        else:
-            cols.append(raw.try_cast(spark_type).alias(name))
-    return df.select(*cols, "source_file")
 
+def read_delivered_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of all files under ``paths``: ``file_name``, ``line_no`` (from 1), ``feed`` and ``line``.
 
-def _reader(spark: SparkSession, sep: str, fields):
-    return (
-        spark.read.schema(_text_schema(fields))
-        .option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", _NEVER)
-        .option("emptyValue", "")
-        .option("mode", "PERMISSIVE")
+    A line feed ends a line, even inside quotes, and nothing else does. Files whose name
+    begins with ``weather_`` are station files, all others hold flights. Spark reads a large
+    file in blocks: lines are counted for each block, and a line's number is its place in
+    its block after the lines of the blocks before. File names must be unique.
+    """
+    text = spark.read.option("lineSep", "\n").text(list(paths)).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"),
     )
-
-
-def read_flight_csv(spark: SparkSession, paths: Sequence[str], run_ts: Column) -> DataFrame:
-    """Typed flight rows from comma-separated report files, stamped ``loaded_ts = run_ts``."""
-    raw = _reader(spark, ",", FLIGHT_CSV_FIELDS).csv(list(paths)).withColumn("source_file", F.input_file_name())
-    unquoted_empty = raw.select(
-        *[F.when(F.col(n) == _NEVER, F.lit(None)).otherwise(F.col(n)).alias(n) for n, _, _ in FLIGHT_CSV_FIELDS],
-        "source_file",
-    )
-    return _typed(unquoted_empty, FLIGHT_CSV_FIELDS, quoted_empty_is_null=False).withColumn("loaded_ts", run_ts)
-
-
-def read_weather_csv(
-    spark: SparkSession, paths: Sequence[str], run_ts: Column, station: str | None = None
-) -> DataFrame:
-    """Typed weather rows from semicolon-separated station files, stamped ``loaded_ts = run_ts``."""
-    raw = _reader(spark, ";", WEATHER_CSV_FIELDS).csv(list(paths)).withColumn("source_file", F.input_file_name())
-    typed = _typed(raw, WEATHER_CSV_FIELDS, quoted_empty_is_null=True)
-    base_name = F.element_at(F.split(F.col("source_file"), "/"), -1)
-    code = F.lit(station) if station is not None else F.substring_index(
-        F.substring_index(base_name, "weather_", -1), "_", 1
+    blocks = text.groupBy("file_name", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    number = F.col("_at") - F.col("_first") + F.col("_before") + 1
+    return text.join(blocks, ["file_name", "_block"]).select(
+        "file_name", number.cast("int").alias("line_no"),
+        F.when(F.col("file_name").startswith("weather_"), "weather").otherwise("flights").alias("feed"), "line",
     )
-    return typed.withColumn("icao_code", code).withColumn("loaded_ts", run_ts)
