@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,6 +56,23 @@ class Published:
     folders: list[str]
 
 
+class RepeatedKeys(ValueError):
+    """A batch holds several rows for one key, so a merge can't tell which is meant."""
+
+    def __init__(self, name: str, rows: int, keys: int):
+        self.rows, self.keys = rows, keys
+        super().__init__(f"{keys} keys come more than once among {rows} rows for {name}")
+
+
+@dataclass(frozen=True)
+class Merged:
+    """What a merge did with the rows of its batch."""
+
+    inserted: int
+    updated: int
+    unchanged: int
+
+
 def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
     cond = None
     for k in keys:
@@ -171,6 +188,49 @@ class TableStore:
         kept = [f for f in state.folders if f.split("/")[-1] not in replaced] if partition_by else []
         self._publish(name, state.schema, kept + written)
 
+    def merge(self, name: str, batch: DataFrame, keys: Sequence[str], values: Sequence[str], partition_by: str) -> Merged:
+        """Upsert the rows whose key is new or whose ``values`` differ from the stored row's, and count them.
+
+        A batch that repeats a key is refused with ``RepeatedKeys`` before anything is written.
+        The rows are counted by the job that writes them.
+        """
+        batch = batch.checkpoint()
+        per_key = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(partition_by).alias("part"))
+        rows, repeated, touched = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 1), F.collect_set("part")).first()
+        if repeated:
+            raise RepeatedKeys(name, rows, repeated)
+        state = self._published(name)
+        if state is None or not rows:
+            if state is None:
+                self.write(name, batch, partition_by)
+            return Merged(rows, 0, 0)
+        names = state.schema.names
+        old = self.read(name).where(F.col(partition_by).isin(touched)).select(F.struct("*").alias("_old"))
+        match = " and ".join(f"_new.{k} = _old.{k}" for k in keys)
+        same = " and ".join(f"_new.{c} <=> _old.{c}" for c in values)
+        both = batch.select(F.struct(*names).alias("_new")).join(old, F.expr(match), "full")
+        fate = f"case when _new is null then 'absent' when _old is null then 'inserted' when {same} then 'unchanged' else 'updated' end"
+        seen = Observation()
+        counted = both.selectExpr("_new", "_old", f"{fate} as fate").selectExpr("if(fate in ('inserted', 'updated'), _new, _old) as row", "fate")
+        counted = counted.observe(seen, *[F.expr(f"count_if(fate = '{f}') as {f}") for f in ("inserted", "updated", "unchanged")])
+        written = self._write_folders(name, counted.select("row.*"), partition_by)
+        replaced = {f"{partition_by}={value}" for value in touched}
+        self._publish(name, state.schema, [f for f in state.folders if f.split("/")[-1] not in replaced] + written)
+        return Merged(**seen.get)
+
+    def exchange(
+        self, name: str, gone: DataFrame, rows: DataFrame, keys: Sequence[str], partition_by: str, null_safe: bool = False
+    ) -> None:
+        """Delete the keys in ``gone`` and insert ``rows``, which have no other keys; reads only the partitions that ``gone`` names."""
+        state = self._published(name)
+        gone, rows = gone.select(*keys, partition_by).distinct().checkpoint(), rows.select(*state.schema.names).checkpoint()
+        touched = [r[0] for r in gone.select(partition_by).distinct().collect()]
+        target = self.read(name).where(F.col(partition_by).isin(touched))
+        left = target.join(gone, key_match(target, gone, keys, null_safe), "left_anti").unionByName(rows)
+        written = self._write_folders(name, left, partition_by)
+        replaced = {f"{partition_by}={value}" for value in touched}
+        self._publish(name, state.schema, [f for f in state.folders if f.split("/")[-1] not in replaced] + written)
+
     def replace_where(self, name: str, predicate: Column, rows: DataFrame) -> None:
         """Delete the rows matching ``predicate`` and insert ``rows``; repeatable."""
         state = self._published(name)

@@ -44,6 +44,8 @@ from tarmac.sources.schemas import FLIGHT_KEY, WEATHER_KEY
 
 JOB_ORDER = ("stage_flights", "stage_weather", "build_flights", "build_airport_weather", "build_fact_departure")
 PARTITION = "event_month"
+# Flight loads that were taken back.
+WITHDRAWN = "withdrawn_flight_loads"
 # Holds a row while a rebuild is under way.
 OPEN_REBUILD = "open_rebuild"
 
@@ -185,9 +187,17 @@ def _append_new_files(store: TableStore, name: str, rows: DataFrame) -> None:
 # ---- staging --------------------------------------------------------------------
 
 
+def standing_loads(store: TableStore, landing: DataFrame) -> DataFrame:
+    """The landing rows of all loads that have not been withdrawn."""
+    if not store.exists(WITHDRAWN):
+        return landing
+    loads = [r[0] for r in store.read(WITHDRAWN).select("load_ts").distinct().collect()]
+    return landing.where(~F.col("loaded_ts").isin([ntz_lit(load) for load in loads]))
+
+
 def run_stage_flights(ctx: RunContext) -> JobResult:
     store = ctx.store
-    inc, ts1, ts2 = increment(store, "stage_flights", ctx.flight_landing)
+    inc, ts1, ts2 = increment(store, "stage_flights", standing_loads(store, ctx.flight_landing))
     if ts2 is None:
         return JobResult("stage_flights", None, None, False)
     breakers = inc.where(~passes_all(flight_rules())).distinct()
