@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Stretches of so many characters together are remembered; then a task starts afresh.
-KNOWN_CHARS = 8 << 20
+KNOWN_CHARS = 3 << 20
 #: A cut needs a character before it that is surely no white space. These bytes may end one in UTF-8, or are controls.
 _UNSURE = np.zeros(256, bool)
 _UNSURE[[*range(0x21), 0x7F, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.byte_vocabulary import byte_encoding
-from tarmac.llm.scratch import runs, written
+from tarmac.llm.scratch import RUN_BYTES, runs, written
 from tarmac.llm.stretch_codes import StretchEncoder
 
 #: Tokens in a shard; only a longer document makes a larger one.
@@ -146,7 +146,7 @@ def write_token_files(
         sizes: list[np.ndarray] = []
         tokens: list[np.ndarray] = []
         held = 0
-        for batch in runs(batches, "text"):
+        for batch in runs(batches, "text", min(RUN_BYTES, 2 * shard_tokens)):
             coded = encode(batch["text"])
             size = np.asarray(pc.list_value_length(coded)).astype(np.int64)
             ids = np.insert(np.asarray(coded.flatten()), np.cumsum(size), np.uint32(end_id))

@@ -22,6 +22,8 @@ from tarmac.llm.scratch import runs, written
 
 #: Counts of so many pairs of ids are sent to all executors (16 bytes each, before hashing); a larger table is joined by shuffling.
 SENT_PAIRS = 1_000_000
+#: Bytes of text aligned at a time; the tables on their tokens take about a hundred times as much.
+LINKED_BYTES = 1 << 20
 FIELDS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
@@ -117,7 +119,7 @@ def link_tokens(docs: DataFrame, tokenizers: Callable[[], tuple[Tokenizer, Token
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (a, b), row = tokenizers(), TaskContext.get().partitionId() << 40
-        for batch in runs(batches, "text"):
+        for batch in runs(batches, "text", LINKED_BYTES):
             fields, pairs, times = align(batch["text"], a, b)
             numbers = pa.array(np.arange(row, row + len(batch)))
             row += len(batch)
