@@ -3,6 +3,9 @@
 import pytest
 
 from tarmac.plans import (
+    episodes,
+    tracing,
+    tracing_sql,
     analytics,
     analytics_sql,
     incremental,
@@ -73,6 +76,8 @@ PAIRS = [
     (weather.repair_weather_intervals, incremental_sql.REPAIR_WEATHER_INTERVALS_SQL),
     (incremental.affected_departures, incremental_sql.AFFECTED_DEPARTURES_SQL),
     (incremental.refresh_fact_departure, incremental_sql.REFRESH_FACT_DEPARTURE_SQL),
+    (tracing.trace_flight_rows, tracing_sql.TRACE_FLIGHT_ROWS_SQL),
+    (episodes.bad_weather_episodes, tracing_sql.BAD_WEATHER_EPISODES_SQL),
     (refresh.replay_build_flights, incremental_sql.REPLAY_BUILD_FLIGHTS_SQL),
 ]
 

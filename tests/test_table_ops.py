@@ -2,19 +2,18 @@
 
 import datetime as dt
 import random
-from collections import Counter
 import tempfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tarmac.functions.timeparse import ntz_lit
 from tarmac.operators.columns import apply_defaults, check_primary_key, conform, one_per_key, update_from
 from tarmac.operators.contracts import rule_counts
 from tarmac.operators.temporal import asof_join
 from tarmac.plans import ingest
-from tarmac.sources.csv_files import read_flight_csv, read_weather_csv
-from tarmac.sources.schemas import FLIGHT_CSV_FIELDS
+from tarmac.plans.delivery import load_csv_files
+from tarmac.plans.refresh import fresh_store
+from tarmac.sources.csv_files import read_delivered_lines
 
 
 def test_apply_defaults_fills_only_omitted_columns(spark):
@@ -62,31 +61,46 @@ def test_asof_join_matches_brute_force(spark):
     assert got == want
 
 
-def test_flight_csv_files_round_trip(spark, small_dir):
-    stamp = dt.datetime(2024, 6, 1)
-    good = ingest.ingest_flight_csv(spark, small_dir, stamp)
-    lines = spark.read.parquet(f"{small_dir}/feed_lines.parquet").where("feed = 'flights'")
-    parsed = ingest.parse_flight_lines(lines).where("reason IS NULL").select("file_name", "line_no")
-    kept = lines.join(parsed, ["file_name", "line_no"]).orderBy("file_name", "line_no").collect()
-    header = lines.where("line_no = 1").first()["line"]
+def test_lines_of_files_are_numbered_across_blocks(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    with open(f"{folder}/flights_00.csv", "w", encoding="utf-8") as out:
-        out.write(header + "\n" + "\n".join(r["line"].rstrip("\r") for r in kept) + "\n")
-    read = read_flight_csv(spark, [f"{folder}/flights_00.csv"], ntz_lit(stamp))
-    cols = [name for name, _, _ in FLIGHT_CSV_FIELDS] + ["loaded_ts"]
-    assert Counter(map(tuple, read.select(*cols).collect())) == Counter(map(tuple, good.select(*cols).collect()))
-
-
-def test_weather_csv_station_from_file_name(spark):
+    # Made-up files: quotes that never close, carriage returns, empty and very long lines.
+    files = {
+        "flights_00.csv": ["header", 'a,"open', "b\r", "", "x" * 50_000, *[f"line {i}" for i in range(3000)]],
+        "weather_KXYZ_00.csv": ["header", "é;1"],
+    }
+    for name, lines in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.writelines(line + "\n" for line in lines)
+    split = {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "0"}
+    old = {k: spark.conf.get(k) for k in split}
+    for k, v in split.items():
+        spark.conf.set(k, v)
+    try:
+        read = read_delivered_lines(spark, folder)
+        assert read.select(F.spark_partition_id()).distinct().count() >= 1
+        got = sorted(tuple(r) for r in read.collect())
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    feed = {"flights_00.csv": "flights", "weather_KXYZ_00.csv": "weather"}
+    assert got == sorted((name, i, feed[name], line) for name, lines in files.items() for i, line in enumerate(lines, 1))
+
+
+def test_files_are_loaded_once_and_bad_lines_set_aside(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # Made-up station file for the test.
-    with open(f"{folder}/weather_KXYZ_00.csv", "w", encoding="utf-8") as out:
-        out.write('"Local time";"T";"P0";"P";"U";"DD";"Ff";"ff10";"WW";"WW2";"N";"VV";"Td"\n')
-        out.write('"01.02.2024 10:30";"-1.5";"750.1";"745.0";"80";"Calm";"3";"";"Light snow";"";"";"9.0";"-3.0"\n')
-    row = read_weather_csv(spark, [f"{folder}/weather_KXYZ_00.csv"], ntz_lit(dt.datetime(2024, 6, 1))).first()
-    assert row.icao_code == "KXYZ"
-    assert row.local_datetime == dt.datetime(2024, 2, 1, 10, 30)
-    assert row.t_air_temperature == Decimal("-1.5") and row.ff10_max_gust_value is None and row.ww_recent is None
+    # Made-up delivered lines: a flight, a correction of it in the same file, a broken line and two reports.
+    good = '2024,1,1,"1/5/2024","QX","N1",7,"AAA","BBB","0930","0931",1.00,0.00,,50.00,300.00,'
+    report = '"05.01.2024 0%d:30";"-1.5";"750.1";"745.0";"80";"Calm";"3";"";"Light snow";"";"";"9.0";"-3.0"'
+    files = {"flights_00.csv": ["header", good, '2024,1,"', good.replace("N1", "N2")], "weather_KAAA_00.csv": ["header", report % 8, report % 9]}
+    for name, lines in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as out:
+            out.writelines(line + "\n" for line in lines)
+    airports = spark.createDataFrame([(5, "AAA", "KAAA"), (6, "BBB", None)], "airport_dk int, iata_code string, icao_code string")
+    store = fresh_store(spark)
+    for day in (1, 2):
+        rows = load_csv_files(store, [folder], airports, dt.datetime(2024, 6, day)).collect()
+        assert [(r.source_file, r.source_line, r.tail_number, r.weather_type_dk, r.t) for r in rows] == [("flights_00.csv", 4, "N2", "101000", -2)]
+        assert store.read("flight_landing").count() == 2 and store.read("feed_line_rejects").count() == 1
 
 
 def test_line_parser_rejects_short_and_broken_lines(spark):
