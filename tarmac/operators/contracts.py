@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -28,12 +28,11 @@ class Rule:
 
 
 class ContractViolation(Exception):
-    """Raised when a batch breaks a rule that must hold before writing."""
+    """Raised when ``bad_rows`` rows of a batch break rules that must hold before writing; ``counts`` has the broken ones."""
 
-    def __init__(self, counts: dict[str, int]):
-        self.counts = counts
-        broken = ", ".join(f"{k}={v}" for k, v in counts.items() if v)
-        super().__init__(f"contract broken: {broken}")
+    def __init__(self, counts: dict[str, int], bad_rows: int):
+        self.counts, self.bad_rows = counts, bad_rows
+        super().__init__(f"{bad_rows} rows break the contract: " + ", ".join(f"{k}={v}" for k, v in counts.items()))
 
 
 def not_null_rule(name: str, columns: Sequence[str]) -> Rule:
@@ -115,9 +114,15 @@ def passes_all(rules: Sequence[Rule]) -> Column:
     return ok
 
 
-def enforce(df: DataFrame, rules: Sequence[Rule]) -> None:
-    """Raise ``ContractViolation`` unless every rule holds on ``df``. Only counts reach the driver."""
-    row = df.agg(*[F.count_if(r.test()).alias(r.name) for r in rules]).first()
-    counts = row.asDict() if row is not None else {}
-    if any(counts.values()):
-        raise ContractViolation(counts)
+def enforce(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows of ``df``, ready to write; raises ``ContractViolation`` if any breaks a rule.
+
+    Broken rules are counted while the rows are computed and checkpointed, so no second pass is needed.
+    """
+    seen = Observation()
+    counted = [F.count_if(r.test()).alias(r.name) for r in rules]
+    rows = df.observe(seen, F.count_if(~passes_all(rules)).alias("_bad_rows"), *counted).checkpoint()
+    counts = seen.get
+    if bad_rows := counts.pop("_bad_rows", 0):
+        raise ContractViolation({name: n for name, n in counts.items() if n}, bad_rows)
+    return rows

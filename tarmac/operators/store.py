@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.functions.timeparse import ntz_lit
+from tarmac.operators.contracts import Rule, enforce
 from tarmac.operators.dedup import latest_per_key
 from tarmac.operators.keys import bounded_broadcast
 
@@ -159,20 +160,23 @@ class TableStore:
         partition_by: str | None = None,
         null_safe: bool = False,
         newest_by: Sequence[str] | None = None,
+        rules: Sequence[Rule] = (),
     ) -> None:
         """Insert new keys and overwrite every column of matched keys; never deletes.
 
         With ``partition_by``, only the partitions holding batch rows are read
         and rewritten. With ``newest_by``, a stored row is replaced only by a
         batch row that is newer under those columns, so batches may arrive in
-        any order and a replayed batch changes nothing.
+        any order and a replayed batch changes nothing. A batch that breaks one
+        of ``rules`` is refused with ``ContractViolation`` before anything is written.
         """
         state = self._published(name)
         if state is None:
-            self.write(name, batch, partition_by)
+            self.write(name, enforce(batch, rules) if rules else batch, partition_by)
             return
-        # Computed once, for the partitions it touches, its keys and the merge.
-        batch = batch.select(*state.schema.names).checkpoint()
+        # Computed once, for the rules, the partitions it touches, its keys and the merge.
+        batch = batch.select(*state.schema.names)
+        batch = enforce(batch, rules) if rules else batch.checkpoint()
         target = self.read(name)
         if partition_by:
             touched = [r[0] for r in batch.select(partition_by).distinct().collect()]

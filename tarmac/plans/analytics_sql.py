@@ -2,6 +2,7 @@
 
 from tarmac.plans.flights_sql import BUILD_FLIGHTS_SQL
 from tarmac.plans.mart_sql import BUILD_FACT_DEPARTURE_SQL
+from tarmac.plans.weather_sql import BUILD_AIRPORT_WEATHER_SQL
 
 DELAY_BY_WEATHER_TYPE_SQL = f"""
 SELECT weather_type_dk, count(*) AS facts, count(*) FILTER (WHERE cancelled = 1) AS cancelled,
@@ -97,3 +98,12 @@ SELECT CAST(hour(flight_scheduled_ts) AS INT) AS hour, count(*) AS facts, count(
        avg(dep_delay_min) AS avg_delay, count(*) FILTER (WHERE cancelled = 1) AS cancelled
 FROM f GROUP BY CAST(hour(flight_scheduled_ts) AS INT)
 """
+
+WAITED_OUT_WEATHER_SQL = f"""
+WITH f AS ({BUILD_FACT_DEPARTURE_SQL}), h AS ({BUILD_AIRPORT_WEATHER_SQL})
+SELECT f.weather_type_dk AS scheduled_weather, h.weather_type_dk AS actual_weather, count(*) AS departures,
+       avg(f.dep_delay_min) AS avg_delay
+FROM f JOIN h ON h.airport_dk = f.airport_origin_dk AND h.date_start <= f.flight_actual_time AND f.flight_actual_time < h.date_end
+WHERE f.cancelled = 0 AND f.flight_actual_time > f.flight_scheduled_ts
+GROUP BY f.weather_type_dk, h.weather_type_dk
+"""

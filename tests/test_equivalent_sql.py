@@ -23,6 +23,9 @@ from tarmac.plans import (
     staging_sql,
     weather,
     weather_sql,
+    loads,
+    loads_sql,
+    sql_layers,
 )
 from tests.oracle import compare
 
@@ -86,6 +89,8 @@ WRITE_PATH = [
     (refresh.refresh_all_layers, incremental_sql.REFRESH_ALL_LAYERS_SQL),
     (refresh.restart_stage_flights, incremental_sql.RESTART_STAGE_FLIGHTS_SQL),
     (refresh.restart_fact_departure, incremental_sql.RESTART_FACT_DEPARTURE_SQL),
+    (loads.withdraw_flight_load, loads_sql.WITHDRAW_FLIGHT_LOAD_SQL),
+    (sql_layers.waited_out_weather, analytics_sql.WAITED_OUT_WEATHER_SQL),
 ]
 
 

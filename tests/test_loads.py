@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.plans import mart, refresh, weather
 from tarmac.plans.flights import build_flights_frame
 from tarmac.plans.jobs import OPEN_REBUILD, RunContext, rebuild, refresh as run_refresh, run_build_flights
-from tarmac.plans.loads import apply_loads, withdraw_load
+from tarmac.plans.loads import apply_loads, apply_strict_loads, withdraw_load
 from tarmac.plans.staging import stage_flights_frame
 from tarmac.sources.schemas import FLIGHT_LANDING_COLUMNS
 from tarmac.streaming.landing_streams import merge_flight_batch
@@ -48,6 +48,15 @@ def test_a_load_that_repeats_a_key_is_refused_then_taken_once(spark, airports):
     assert [r.tail_number for r in store.read("flights").collect()] == ["N2"]
 
 
+def test_one_bad_row_refuses_its_whole_load(spark):
+    long, date = "N" * 16, "1/5/2024"
+    landing = landed(spark, (1, date, "N1"), (1, "1/6/2024", "N1"), (2, date, "N2"), (2, "1/7/2024", long), (3, "1/6/2024", "N3"), (4, None, long))
+    store = refresh.fresh_store(spark)
+    log = [tuple(r)[1:] for r in apply_strict_loads(store, landing).orderBy("loaded_ts").collect()]
+    assert log == [(2, 0, "", False, 1), (2, 1, "tail_length", True, 0), (1, 0, "", False, 1), (1, 1, "not_null, tail_length", True, 0)]
+    assert {(r.flight_date, r.tail_number) for r in store.read("staging_flights").collect()} == {(date, "N1"), ("1/6/2024", "N3")}
+
+
 def test_withdrawn_load_leaves_what_the_other_loads_say(spark, small_dir):
     ctx = refresh.context(spark, small_dir, refresh.fresh_store(spark), None)
     run_refresh(ctx)
