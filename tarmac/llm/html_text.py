@@ -8,6 +8,9 @@ table are aligned in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
+from dataclasses import dataclass
 from html import unescape
 from html.parser import HTMLParser
 
@@ -21,7 +24,7 @@ IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "temp
 #: A drawing shows only the text in elements that are made for it, and none in definitions.
 DRAWN_TEXT = {"text", "foreignobject"}
 UNDRAWN = {"defs", "symbol", "clippath", "mask", "pattern", "marker"}
-UNSEEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas", "audio", "video"}
+UNSEEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "annotation", "annotation-xml", "iframe", "object", "canvas", "audio", "video"}
 APART = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "article", "section", "nav", "header", "footer", "aside", "main", "form", "figure", "fieldset", "hr"}
 LINES = {"div", "li", "dt", "dd", "tr", "caption", "address", "figcaption", "legend", "details", "summary", "body", "option"}
 #: What an opening tag closes by itself, and the tags beyond which it closes nothing.
@@ -40,9 +43,38 @@ IMPLIED = {
 }
 #: Elements that show white space as it is written.
 PRE = {"pre", "textarea"}
-HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
-#: A cell wider than this doesn't widen its column.
-WIDEST = 40
+DISPLAY = re.compile(r"(?<![\w-])display\s*:\s*([\w-]+)", re.IGNORECASE)
+VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
+#: Inputs that don't show their value as text.
+WORDLESS = {"hidden", "password", "checkbox", "radio", "range", "color", "file", "image"}
+#: Tags that may close more than the cell they stand in.
+TABLE_PARTS = {"table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "body", "html"}
+CELLS = {"td", "th", "caption"}
+#: A cell wider than this goes on in a further line, unless it is the last of its row.
+WIDEST = 200
+#: Items of lists within lists are indented up to this depth.
+DEEPEST = 20
+
+
+@dataclass(slots=True)
+class _Element:
+    """An open tag and what it passes on to the elements in it."""
+
+    tag: str = ""
+    gone: bool = False  # takes no part in the page, with all it holds
+    mute: bool = False  # part of a drawing, outside its text
+    seen: bool = True  # its own text is visible; elements in it may differ
+    folded: bool = False  # shows its summary only
+    drawn: bool = False  # text that starts anew in a drawing
+    across: int = 1
+    down: int = 1
+
+    @property
+    def laid_out(self) -> bool:
+        return not (self.gone or self.mute)
+
+
+PAGE = _Element()
 
 
 class _Sink:
@@ -68,39 +100,38 @@ class PageText(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = []  # tag and whether it hides its content; -1 shows what a drawing hides
+        self.open: list[_Element] = []
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in `open` each tag stands
         self.choices: list[tuple[bool, list[tuple[int, str]]]] = []  # for each <select>: whether it lists all options, and these
         self.marks: list[int] = []  # for each open option: 2 if chosen, 1 if it can be, else 0
-        self.hidden, self.pre = 0, 0
+        self.pre = 0
         self.pre_opened = False  # a line break right after <pre> isn't shown
         self.sinks, self.tables, self.lists = [_Sink()], [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+        if self._top().tag == "head" and tag not in IN_HEAD:
             self._close()
         if tag in IMPLIED:
             self._imply(*IMPLIED[tag])
-        sink = self.sinks[-1]
+        sink, top, given = self.sinks[-1], self._top(), dict(attrs)
         self.pre_opened = tag in PRE
-        if tag == "br" and self.pre and not self.hidden:
-            sink.write("\n")
-        elif tag == "br":
-            sink.due = min(sink.due + 1, 2)
-        if not self.hidden:
+        element = self._inside(top, tag, given)
+        if top.laid_out and not element.gone:
+            if tag == "br" and self.pre and top.seen:
+                sink.write("\n")
+            elif tag == "br":
+                sink.due = min(sink.due + 1, 2)
             sink.due = max(sink.due, 2 if tag in APART else 1 if tag in LINES else 0)
+        if tag == "input" and element.laid_out and element.seen and (given.get("type") or "").lower() not in WORDLESS:
+            self._write_words(given.get("value") or "")
         if tag in VOID:
             return
-        given = dict(attrs)
-        drawing = next((name for name, _ in reversed(self.open) if name == "svg" or name in DRAWN_TEXT), "")
-        drawn = drawing == "svg" and tag in DRAWN_TEXT
-        hides = tag in UNSEEN or "hidden" in given or bool(HIDDEN.search(given.get("style") or "")) or (drawing == "svg" and tag in UNDRAWN)
-        hides = int(hides) - drawn
-        self.open.append((tag, hides))
-        self.hidden += hides
+        self.places[tag].append(len(self.open))
+        self.open.append(element)
         self.pre += tag in PRE
-        if self.hidden:
+        if not element.laid_out:
             return
-        if drawn:
+        if element.drawn:
             sink.due = max(sink.due, 1)
         if tag == "select":
             size = given.get("size") or ""
@@ -109,15 +140,18 @@ class PageText(HTMLParser):
         elif tag == "option" and self.choices:
             self.marks.append(2 if "selected" in given else 0 if "disabled" in given else 1)
             self.sinks.append(_Sink())
+        elif tag == "optgroup" and self.choices and element.seen and given.get("label"):
+            self.choices[-1][1].append((0, given["label"]))
         if tag in ("ul", "ol"):
-            self.lists.append(0 if tag == "ol" else None)
+            self.lists.append(_number(given.get("start"), 1) - 1 if tag == "ol" else None)
             if len(self.lists) > 1:
                 sink.due = 1
         elif tag == "li":
-            n = self.lists[-1] + 1 if self.lists and self.lists[-1] is not None else None
-            if n:
-                self.lists[-1] = n
-            sink.write("  " * (len(self.lists) - 1) + (f"{n}. " if n else "- "))
+            numbered = bool(self.lists) and self.lists[-1] is not None
+            if numbered:
+                self.lists[-1] = _number(given.get("value"), self.lists[-1] + 1)
+            if element.seen:
+                sink.write("  " * (min(len(self.lists), DEEPEST) - 1) + (f"{self.lists[-1]}. " if numbered else "- "))
         elif tag == "table":
             self.tables.append([])
         elif tag == "tr" and self.tables:
@@ -126,14 +160,17 @@ class PageText(HTMLParser):
             self.sinks.append(_Sink())
 
     def handle_endtag(self, tag: str) -> None:
-        if any(tag == name for name, _ in reversed(self.open)):
+        # A tag that closes nothing in its cell doesn't end the cell.
+        within = -1 if tag in TABLE_PARTS else self._nearest(CELLS)
+        if self._nearest({tag}) > within:
             while self._close() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] == "head" and data.strip():
+        if self._top().tag == "head" and data.strip():
             self._close()
-        if self.hidden:
+        top = self._top()
+        if not top.laid_out or not top.seen or top.folded:
             return
         sink = self.sinks[-1]
         if self.pre:
@@ -143,9 +180,12 @@ class PageText(HTMLParser):
             if shown:
                 sink.write(shown)
             return
-        words = data.split()
+        self._write_words(data)
+
+    def _write_words(self, data: str) -> None:
+        sink, words = self.sinks[-1], data.split()
         if not words:
-            sink.space = True
+            sink.space |= bool(data)
             return
         sink.space |= data[0].isspace()
         if sink.parts and sink.parts[-1].endswith(("- ", ". ")) and not sink.due:
@@ -163,20 +203,40 @@ class PageText(HTMLParser):
             self._close()
         return "".join(self.sinks[0].parts).strip("\n")
 
+    def _top(self) -> _Element:
+        return self.open[-1] if self.open else PAGE
+
+    def _inside(self, top: _Element, tag: str, given: dict[str, str | None]) -> _Element:
+        """The element that ``tag`` opens within ``top``."""
+        style = given.get("style") or ""
+        display, visibility = DISPLAY.findall(style)[-1:], VISIBILITY.findall(style)[-1:]
+        gone = (
+            top.gone or tag in UNSEEN or "hidden" in given or [d.lower() for d in display] == ["none"]
+            or (top.mute and tag in UNDRAWN) or (top.folded and tag != "summary") or (tag == "dialog" and "open" not in given)
+        )
+        drawn = top.mute and tag in DRAWN_TEXT
+        return _Element(
+            tag, gone, tag == "svg" or (top.mute and not drawn), visibility[0].lower() == "visible" if visibility else top.seen,
+            tag == "details" and "open" not in given, drawn,
+            min(max(_number(given.get("colspan"), 1), 1), 1000), min(_number(given.get("rowspan"), 1), 65534) or 65534,
+        )
+
+    def _nearest(self, tags: set[str]) -> int:
+        """Where the innermost open element with one of these tags stands; -1 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
     def _imply(self, closes: set[str], within: set[str]) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in within:
-                return
-            if self.open[i][0] in closes:
-                while len(self.open) > i:
-                    self._close()
+        border = self._nearest(within)
+        while (first := self._nearest(closes)) > border:
+            while len(self.open) > first:
+                self._close()
 
     def _close(self) -> str:
-        tag, hides = self.open.pop()
-        shown = not self.hidden
-        self.hidden -= hides
+        element = self.open.pop()
+        tag = element.tag
+        self.places[tag].pop()
         self.pre -= tag in PRE
-        if not shown:
+        if not element.laid_out:
             return tag
         if tag == "option" and self.choices:
             self.choices[-1][1].append((self.marks.pop(), "".join(self.sinks.pop().parts).strip()))
@@ -187,13 +247,13 @@ class PageText(HTMLParser):
             if text := "\n".join(name for _, name in options) if every else "".join(chosen):
                 self.sinks[-1].write(text)
                 self.sinks[-1].space = True
-        elif hides < 0:
+        elif element.drawn:
             self.sinks[-1].due = max(self.sinks[-1].due, 1)
         if tag in ("td", "th") and self.tables:
             cell = "".join(self.sinks.pop().parts).strip("\n").rstrip()
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.tables[-1][-1].append(cell.split("\n"))
+            self.tables[-1][-1].append((cell.split("\n"), element.across, element.down))
         elif tag == "table":
             for line in _aligned(self.tables.pop()):
                 self.sinks[-1].write(line)
@@ -205,22 +265,66 @@ class PageText(HTMLParser):
         return tag
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """The rows of a table with its cells, lists of lines, padded to columns."""
-    widths: dict[int, int] = {}
-    for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max([widths.get(i, 0), *(len(line) for line in cell if len(line) <= WIDEST)])
-    lines = []
-    for row in rows:
-        for n in range(max(map(len, row), default=0)):
-            cells = [(cell[n] if n < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row)]
-            lines.append("  ".join(cells).rstrip())
-    return [line for line in lines if line]
+def _number(text: str | None, otherwise: int) -> int:
+    """A whole number as an attribute gives it."""
+    found = re.match(r"\s*([+-]?[0-9]{1,9})", text or "")
+    return int(found[1]) if found else otherwise
+
+
+def _folded(lines: list[str]) -> list[str]:
+    """The lines with those that are too wide for a column broken between words."""
+    folded = []
+    for line in lines:
+        while len(line) > WIDEST and (end := line.rfind(" ", 1, WIDEST + 1)) > 0 and line[:end].strip():
+            folded.append(line[:end])
+            line = line[end + 1:]
+        folded.append(line)
+    return folded
+
+
+def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """The lines of a table whose cells start in line. A cell has lines and a number of columns and of rows that it takes."""
+    taken: dict[int, int] = {}  # the row up to which a cell from above takes a column
+    placed: list[list[tuple[int, int, list[str]]]] = []
+    for r, row in enumerate(rows):
+        column, cells = 0, []
+        for i, (lines, across, down) in enumerate(row):
+            while taken.get(column, 0) > r:
+                column += 1
+            cells.append((column, column + across, lines if i == len(row) - 1 else _folded(lines)))
+            if down > 1:
+                taken.update(dict.fromkeys(range(column, column + across), r + down))
+            column += across
+        placed.append(cells)
+    # A cell is followed by the next one of its row, so the last one of a row needs no width.
+    starts = sorted({start for cells in placed for start, _, _ in cells})
+    needs: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    for cells in placed:
+        for start, end, lines in cells[:-1]:
+            width = max((len(line) for line in lines if len(line) <= WIDEST), default=0)
+            needs[bisect_left(starts, end)].append((bisect_left(starts, start), width))
+    at = [0] * (len(starts) + 1)
+    for i in range(1, len(at)):
+        at[i] = max([at[i - 1], *(at[first] + width + 2 for first, width in needs[i])])
+    left = dict(zip(starts, at))
+    shown = []
+    for cells in placed:
+        for n in range(max((len(lines) for _, _, lines in cells), default=0)):
+            parts, length = [], 0
+            for start, _, lines in cells:
+                if n < len(lines) and lines[n]:
+                    gap = max(left[start] - length, 2 if length else 0)
+                    parts += [" " * gap, lines[n]]
+                    length += gap + len(lines[n])
+            shown.append("".join(parts).rstrip())
+    return [line for line in shown if line]
 
 
 def page_text(html: str | None) -> str:
-    """The visible text of a page; "" for a null or empty one. Broken markup is read as far as it makes sense."""
+    """The visible text of a page; "" for a null or empty one.
+
+    Broken markup is read as far as it makes sense. Time grows with the length of the page, however deep its tags are nested.
+    """
     page = PageText()
     try:
         page.feed(html or "")
