@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.columns import named_view
 from tarmac.operators.store import TableStore
 from tarmac.plans.jobs import refresh
 from tarmac.plans.refresh import context, fresh_store
@@ -34,13 +35,14 @@ def publish_layers(store: TableStore) -> None:
     """
     spark = store.spark
     for name in LAYERS:
-        store.read(name).createOrReplaceTempView(name)
+        named_view(store.read(name), name)
     history = store.read("airport_weather")
     newest = history.agg(F.to_date(F.max("date_start"))).first()[0]
     last = f"date'{newest or '3000-01-01'}'"
     # An interval ends before its last moment, so one that ends at midnight doesn't reach that day.
     ends = f"least(to_date(date_end - interval 1 microsecond), {last})"
-    history.withColumn("day", F.explode(F.expr(f"sequence(to_date(date_start), {ends})"))).createOrReplaceTempView("airport_weather_by_day")
+    by_day = history.withColumn("day", F.explode(F.expr(f"sequence(to_date(date_start), {ends})")))
+    named_view(by_day, "airport_weather_by_day")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION weather_at(airport INT, moment TIMESTAMP_NTZ)
         RETURNS TABLE (weather_type_dk STRING, t INT, max_gws INT, w_speed INT, date_start TIMESTAMP_NTZ)
