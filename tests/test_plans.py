@@ -1,6 +1,9 @@
 """Physical plan properties: filters reach the scan, deduplication is pre-limited, no pair explosion."""
 
-from tarmac.plans import mart, staging, weather
+from pyspark.sql import functions as F
+
+from tarmac.operators.dedup import latest_per_key
+from tarmac.plans import flights, mart, staging, weather
 
 
 def _plan(df) -> str:
@@ -28,3 +31,8 @@ def test_no_pair_explosion_anywhere_in_the_mart(spark, small_dir):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_one_shuffle_serves_the_detail_and_the_fact_key(spark, small_dir):
+    facts = latest_per_key(flights.detail_flights(spark, small_dir), mart.DETAIL_FACT_KEY, [F.col("dest_code").desc()])
+    assert _plan(facts).count("Exchange hashpartitioning(flight_dep_scheduled_ts") == 1
