@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.scratch import written
+from tarmac.operators.store import written
 
 #: Vectors in a block; a task holds one block at a time.
 BLOCK_ROWS = 8192

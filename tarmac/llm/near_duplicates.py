@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.scratch import runs, written
+from tarmac.llm.scratch import runs
 from tarmac.llm.sums import sum_over_tasks
 from tarmac.llm.word_hashes import counted_shingles, halves, mix
+from tarmac.operators.store import written
 
 #: Document frequencies are kept in so many hashed counters, at any size of the corpus: 8 MB to send to each executor.
 COUNTERS = 1 << 20

@@ -1,28 +1,17 @@
-"""Tables that a job writes for its own later steps, and runs of rows of a bounded size."""
+"""Runs of rows of a bounded size."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-
-from tarmac.operators.store import checkpoint_dir
 
 #: Texts are handled in runs of about so many bytes, to bound the working arrays.
 RUN_BYTES = 4 << 20
 
 
-def written(rows: DataFrame, name: str, **options: str) -> DataFrame:
-    """`rows` as a Parquet table below spark.checkpoint.dir: a lost executor costs no earlier step, and later steps read only the columns they use."""
-    folder = f"{checkpoint_dir(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    rows.write.options(**options).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def runs(batches: Iterator[pa.RecordBatch], text: str, most: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about `most` bytes of text; a longer text is a run of its own."""
     for batch in batches:

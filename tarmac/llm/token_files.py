@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.byte_vocabulary import byte_encoding
-from tarmac.llm.scratch import RUN_BYTES, runs, written
+from tarmac.llm.scratch import RUN_BYTES, runs
 from tarmac.llm.stretch_codes import StretchEncoder
+from tarmac.operators.store import written
 
 #: Tokens in a shard; only a longer document makes a larger one.
 SHARD_TOKENS = 1 << 24

@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.scratch import runs, written
+from tarmac.llm.scratch import runs
+from tarmac.operators.store import written
 
 #: Counts of so many pairs of ids are sent to all executors (16 bytes each, before hashing); a larger table is joined by shuffling.
 SENT_PAIRS = 1_000_000

@@ -5,11 +5,12 @@ All flights and reports here are made up for the tests.
 
 import datetime as dt
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators.store import TableStore
+from tarmac.operators.store import TableStore, checkpoint_dir
 from tarmac.plans.jobs import RunContext, refresh
 from tarmac.plans.refresh import fresh_store
 from tarmac.sources.schemas import FLIGHT_KEY
@@ -115,3 +116,14 @@ def test_late_weather_after_a_resume_updates_its_facts(spark, small_dir):
     late = _rows(spark, small_dir, "weather_landing", _report(10, 9.0, T(2024, 1, 5)))
     late.write.mode("append").parquet(f"{root}/weather")
     assert temperatures() == [9]
+
+
+def test_an_upsert_leaves_no_uncompressed_copy_of_its_batch(spark):
+    store = fresh_store(spark)
+    rows = spark.range(1000).selectExpr("id", "repeat('same text ', 100) as text", "'p' as part")
+    store.write("t", rows, "part")
+    folder = pathlib.Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    store.upsert("t", rows, ["id"], "part")
+    assert sum(f.stat().st_size for f in folder.rglob("*") if f.is_file()) - before < 200_000
+    assert store.read("t").count() == 1000
