@@ -48,6 +48,15 @@ def test_a_load_that_repeats_a_key_is_refused_then_taken_once(spark, airports):
     assert [r.tail_number for r in store.read("flights").collect()] == ["N2"]
 
 
+def test_taking_one_load_reads_no_other(spark, airports):
+    store, landing = refresh.fresh_store(spark), landed(spark, *[(day, f"1/{day}/2024", "N1") for day in range(1, 4)])
+    apply_loads(store, landing, airports)
+    apply_strict_loads(store, landing)
+    for table in ("typed_loads", "load_batches"):
+        loads = store.read(table).groupBy(F.input_file_name()).agg(F.count_distinct("loaded_ts").alias("n"))
+        assert {r.n for r in loads.collect()} == {1}
+
+
 def test_one_bad_row_refuses_its_whole_load(spark):
     long, date = "N" * 16, "1/5/2024"
     landing = landed(spark, (1, date, "N1"), (1, "1/6/2024", "N1"), (2, date, "N2"), (2, "1/7/2024", long), (3, "1/6/2024", "N3"), (4, None, long))
