@@ -4,9 +4,10 @@ A document is a bag of five-word shingles weighted by TF-IDF. Improved
 consistent weighted sampling draws shingles so that two documents draw the
 same one as often as their weighted Jaccard similarity says. Draws are banded.
 Texts that share a band are joined by the tree of their likeliest links, judged
-by all of their draws. These links are then verified on all shingles of both
-texts: first a few for each text, then all others that still lead from one class
-to another. The number of Spark jobs doesn't depend on the size of the groups.
+by all of their draws. A few of these links for each text are verified on all
+shingles of both texts, which joins most classes. Then all likely pairs that are
+still in different classes are compared, however large the band.
+The number of Spark jobs doesn't depend on the size of the groups.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from tarmac.operators.store import written
 COUNTERS = 1 << 20
 #: Tables of keys up to this length are sent to all executors, which spares the texts a shuffle.
 SENT_KEYS = 500_000
-#: Texts of a band that meet in one task. A larger band is dealt into parts, another way in each band, so that the parts of one band meet in the others.
+#: Texts in one part of a larger band or group. Trees are grown within parts; where classes stay apart, each part then meets each other part.
 PART_ROWS = 256
 #: Links of each text that are verified first.
 FIRST_LINKS = 3
@@ -187,9 +188,10 @@ def _links(signed: DataFrame, heads: DataFrame, sent, rules: Sampling) -> DataFr
     firsts = signed.join(heads.select(F.col("head").alias("row")), "row", "left_semi")
     banded = written(firsts.select("row", F.explode("bands").alias("band")), "bands")
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    part = F.pmod(F.xxhash64("row", "band"), F.ceil(F.col("n") / PART_ROWS))
-    met = banded.join(shared, "band").select("row", "band", part.alias("part"))
-    met = met.join(signed.select("row", "draws"), "row").groupBy("band", "part").agg(F.collect_list(F.struct("row", "draws")).alias("members"))
+    met = written(banded.join(shared, "band").select("row", "band", F.ceil(F.col("n") / PART_ROWS).alias("parts")), "met")
+    part = F.pmod(F.xxhash64("row", "band"), "parts")
+    grown = met.select("row", "band", part.alias("part")).join(signed.select("row", "draws"), "row")
+    grown = grown.groupBy("band", "part").agg(F.collect_list(F.struct("row", "draws")).alias("members"))
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,18 +205,70 @@ def _links(signed: DataFrame, heads: DataFrame, sent, rules: Sampling) -> DataFr
             columns = list(zip(*found)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["a", "b", "like"])
 
-    proposed = written(met.select("members").mapInArrow(propose, "a long, b long, like double").distinct(), "proposed")
+    proposed = written(grown.select("members").mapInArrow(propose, "a long, b long, like double").distinct(), "proposed")
     ends = proposed.select(F.explode(F.array("a", "b")).alias("node"), "a", "b", "like")
     strong = ends.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("like", "a", "b")), False), 1, FIRST_LINKS).alias("best"))
     first = written(strong.select(F.inline("best")).select("a", "b").distinct(), "first")
     links = _verified(signed, first, sent, rules)
-    classes = written(connected_components(links), "classes")
-    rest = proposed.select("a", "b").join(first, ["a", "b"], "left_anti")
-    for end in ("a", "b"):
-        named = classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
-        rest = rest.join(named, end, "left").withColumn(f"class_{end}", F.coalesce(f"class_{end}", end))
-    rest = written(rest.where("class_a <> class_b").select("a", "b"), "rest")
-    return links.union(_verified(signed, rest, sent, rules))
+    # A tree reaches every likely link of its part. Where a band has several parts, all of its texts are one group.
+    large = met.where("parts > 1")
+    stars = large.join(large.groupBy("band").agg(F.min("row").alias("first")), "band").select("row", "first").distinct()
+    groups = connected_components(proposed.select("a", "b").union(stars))
+    return links.union(_between_classes(groups, connected_components(links), signed, sent, rules))
+
+
+def _between_classes(groups: DataFrame, classes: DataFrame, signed: DataFrame, sent, rules: Sampling) -> DataFrame:
+    """Verified links (a, b) that lead from one class to another, among all pairs of each group (node, component).
+
+    Each part of a group meets each other part in a task of its own, which returns no more links than join its classes.
+    """
+    own = classes.select("node", F.col("component").alias("class"))
+    placed = groups.join(own, "node", "left").select(F.col("node").alias("row"), "component", F.coalesce("class", "node").alias("class"))
+    mixed = placed.groupBy("component").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.ceil(F.count("*") / PART_ROWS).alias("parts"))
+    placed = placed.join(mixed.where("low <> high").select("component", "parts"), "component")
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("row"), "parts")).join(signed.select("row", "draws", "sketch"), "row")
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    met = dealt.groupBy("component", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.asarray(batch["members"].offsets)
+            for start, end in zip(ends, ends[1:]):
+                members = batch["members"].values.slice(start, end - start)
+                columns = [members.field(c) for c in ("row", "class", "draws", "sketch")]
+                found = list(_joining_links(*columns, sent.value, rules))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+
+    lists = met.agg(F.collect_list(F.struct("row", "class", "draws", "sketch")).alias("members")).select("members")
+    return written(lists.mapInArrow(compare, "a long, b long").distinct(), "joining")
+
+
+def _joining_links(row: pa.Array, own: pa.Array, draws: pa.Array, sketches: pa.Array, weights: np.ndarray, rules: Sampling) -> Iterator[tuple[int, int]]:
+    """Links between the classes `own` of some rows, until no likely pair of different classes is left."""
+    rows, own = np.asarray(row), np.array(own)
+    names, times = np.unique(own, return_counts=True)
+    if len(names) == 1:
+        return
+    drawn = np.frombuffer(b"".join(draws.to_pylist()), np.uint8).reshape(len(rows), -1)
+    keys = [np.frombuffer(s, np.uint32) for s in sketches.to_pylist()]
+    owner, flat = np.repeat(np.arange(len(rows)), [len(k) for k in keys]), np.concatenate(keys)
+    total = np.bincount(owner, weights[flat % COUNTERS], minlength=len(rows))
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    # Every pair of classes has a row outside the most frequent one.
+    for i in np.flatnonzero(own != names[times.argmax()]):
+        near = (own != own[i]) & ((drawn == drawn[i]).mean(1) >= rules.similarity - rules.allowance)
+        if not near.any():
+            continue
+        low, high = np.searchsorted(flat, keys[i]), np.searchsorted(flat, keys[i], "right")
+        size = high - low
+        at = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
+        common = np.bincount(owner[at], weights[flat[at] % COUNTERS], minlength=len(rows))
+        for j in np.flatnonzero(near & (common >= rules.similarity * (total + total[i] - common))):
+            if own[j] != own[i]:
+                yield min(int(rows[i]), int(rows[j])), max(int(rows[i]), int(rows[j]))
+                own[own == own[j]] = own[i]
 
 
 def _verified(signed: DataFrame, pairs: DataFrame, sent, rules: Sampling) -> DataFrame:

@@ -9,14 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import corpus_queries
+from tarmac.llm import corpus_queries, near_duplicates
 from tarmac.llm.calibration import fit_isotonic
 from tarmac.llm.components import connected_components
 from tarmac.llm.html_text import extract_text, page_text
 from tarmac.llm.language_id import identify_language, language_samples
 from tarmac.llm.line_dedup import add_documents, count_lines, delete_documents, drop_common_lines, shard_filters, update_filters
 from tarmac.llm.mixing import Mix, mix_sources
-from tarmac.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from tarmac.llm.near_duplicates import Sampling, drop_near_duplicates, near_duplicate_classes
 from tarmac.llm.piece_tokens import PieceCodec, read_vocabulary
 from tarmac.llm.quality_rules import clean_by_line
 from tarmac.llm.toxicity import Restorer, learn_characters
@@ -106,6 +106,14 @@ def test_large_groups_are_joined_over_their_parts(spark, prose):
     assert near_duplicate_classes(table(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_in_different_parts_of_a_band_are_compared(spark, prose, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", 1)
+    texts = [" ".join(["changed", *t.split()[1:]]) for t in prose[:10]] + prose[:10]
+    # With a single band, texts in different parts have no second chance to meet.
+    rows = near_duplicate_classes(table(spark, texts), rules=Sampling(bands=1, band_draws=1)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i % 10 for i in range(20)}
+
+
 def test_components_of_a_chain_and_of_nothing(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5)], "a long, b long")
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in range(41)} | {(90, 90), (91, 90)}
