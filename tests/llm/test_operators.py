@@ -114,6 +114,19 @@ def test_texts_in_different_parts_of_a_band_are_compared(spark, prose, monkeypat
     assert {r.doc_id: r.class_id for r in rows} == {i: i % 10 for i in range(20)}
 
 
+def test_links_outside_the_likeliest_tree_count(spark, prose):
+    # So few draws misjudge most links; all texts that share a draw are to be compared all the same.
+    rules = Sampling(draws=16, bands=16, band_draws=1, allowance=1.0, idf_pull=0)
+    texts = []
+    for base in prose[:8]:
+        words = [f"{w}{i}" for i, w in enumerate(base.split())]
+        texts += [" ".join(words[4 * k : 4 * k + 100]) for k in range(20)]
+    sets = [set(zip(*[t.split()[k:] for k in range(5)])) for t in texts]
+    alike = {(i, j) for i in range(len(texts)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(table(spark, texts), rules=rules).collect()}
+    assert len(alike) > 250 and all(classes[i] == classes[j] for i, j in alike)
+
+
 def test_components_of_a_chain_and_of_nothing(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5)], "a long, b long")
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in range(41)} | {(90, 90), (91, 90)}
