@@ -36,3 +36,10 @@ def test_no_pair_explosion_anywhere_in_the_mart(spark, small_dir):
 def test_one_shuffle_serves_the_detail_and_the_fact_key(spark, small_dir):
     facts = latest_per_key(flights.detail_flights(spark, small_dir), mart.DETAIL_FACT_KEY, [F.col("dest_code").desc()])
     assert _plan(facts).count("Exchange hashpartitioning(flight_dep_scheduled_ts") == 1
+
+
+def test_one_shuffle_serves_the_staging_and_the_detail_key(spark, small_dir):
+    plan = _plan(flights.detail_flights(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning(flight_d") == 1
+    below = plan[plan.index("Exchange hashpartitioning(flight_d"):].split("BroadcastExchange")[0]
+    assert "Sort" not in below
