@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import latest_per_key
-from tarmac.plans import flights, mart, staging, weather
+from tarmac.plans import flights, lineage, mart, staging, weather
 
 
 def _plan(df) -> str:
@@ -23,6 +23,13 @@ def test_latest_row_is_limited_before_the_shuffle(spark, small_dir):
     assert "Sort" not in below and "Exchange hashpartitioning" not in below
 
 
+def test_repeats_are_counted_after_the_shuffle(spark, small_dir):
+    plan = _plan(lineage.repeated_deliveries(spark, small_dir))
+    for feed in ("Exchange hashpartitioning(year", "Exchange hashpartitioning(icao_code"):
+        below = plan[plan.index(feed):].split("FileScan")[0]
+        assert "Aggregate" not in below
+
+
 def test_projection_is_pruned_at_the_scan(spark, small_dir):
     plan = _plan(weather.station_report_gaps(spark, small_dir))
     scan = [line for line in plan.split("\n") if "weather_landing" in line and "ReadSchema" in line][0]
