@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import latest_per_key
-from tarmac.plans import flights, lineage, mart, staging, weather
+from tarmac.plans import flights, lineage, mart, staging, tracing, weather
 
 
 def _plan(df) -> str:
@@ -30,6 +30,12 @@ def test_repeats_are_counted_after_the_shuffle(spark, small_dir):
         assert "Aggregate" not in below
 
 
+def test_one_shuffle_serves_all_steps_of_a_trace_before_the_weather(spark, small_dir):
+    plan = _plan(tracing.trace_flight_rows(spark, small_dir))
+    dealt = [line for line in plan.split("\n") if "Exchange hashpartitioning(" in line and "flight_number" in line]
+    assert dealt and all("REPARTITION_BY_COL" in line for line in dealt)
+
+
 def test_projection_is_pruned_at_the_scan(spark, small_dir):
     plan = _plan(weather.station_report_gaps(spark, small_dir))
     scan = [line for line in plan.split("\n") if "weather_landing" in line and "ReadSchema" in line][0]
