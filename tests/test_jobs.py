@@ -212,3 +212,17 @@ def test_new_warehouse_starts_its_registries(spark, small_dir):
     ids = store.read("flight_key_registry")
     assert ids.count() == ids.select("dwh_id").distinct().count() == staging.stage_flights(spark, small_dir).count()
     assert store.read("fact_departure").count() == mart.build_fact_departure(spark, small_dir).count()
+
+
+def test_an_earlier_state_is_computed_from_one_read_of_the_landing(spark, medium_dir, tmp_path):
+    ctx = refresh.context(spark, medium_dir, TableStore(spark, f"{tmp_path}/wh"), None)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    ctx.flight_landing = ctx.flight_landing.mapInArrow(count, ctx.flight_landing.schema)
+    refresh.seed_state_at(ctx, refresh.newest_load(spark, medium_dir))
+    assert seen.value == refresh.read_table(spark, medium_dir, "flight_landing").count()

@@ -36,6 +36,20 @@ def test_one_shuffle_serves_all_steps_of_a_trace_before_the_weather(spark, small
     assert dealt and all("REPARTITION_BY_COL" in line for line in dealt)
 
 
+def test_stored_flights_are_shuffled_once_for_their_facts(spark, small_dir, tmp_path):
+    for name, rows in (("flights", flights.build_flights(spark, small_dir)), ("weather", weather.build_airport_weather(spark, small_dir))):
+        rows.write.parquet(f"{tmp_path}/{name}")
+    stored, history = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("flights", "weather"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(mart.departure_facts(stored, history))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning(airport_origin_dk") == 1
+    assert "Exchange hashpartitioning(flight_dep_scheduled_ts" not in plan
+
+
 def test_projection_is_pruned_at_the_scan(spark, small_dir):
     plan = _plan(weather.station_report_gaps(spark, small_dir))
     scan = [line for line in plan.split("\n") if "weather_landing" in line and "ReadSchema" in line][0]
