@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tarmac.operators.dedup import latest_per_key
-from tarmac.plans import flights, lineage, mart, staging, tracing, weather
+from tarmac.plans import flights, incremental, lineage, mart, staging, tracing, weather
 
 
 def _plan(df) -> str:
@@ -50,6 +50,11 @@ def test_stored_flights_are_shuffled_once_for_their_facts(spark, small_dir, tmp_
     assert "Exchange hashpartitioning(flight_dep_scheduled_ts" not in plan
 
 
+def test_changed_facts_are_found_on_stored_states(spark, small_dir):
+    plan = _plan(incremental.refresh_fact_departure(spark, small_dir))
+    assert "source_line" not in plan
+
+
 def test_projection_is_pruned_at_the_scan(spark, small_dir):
     plan = _plan(weather.station_report_gaps(spark, small_dir))
     scan = [line for line in plan.split("\n") if "weather_landing" in line and "ReadSchema" in line][0]
